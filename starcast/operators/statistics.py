@@ -1,0 +1,150 @@
+"""Statistics of many numeric columns at once. Tasks shuffle only fixed-size partial results."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The quantile sketch misplaces a cut by at most one part in this many of the values.
+_DECILE_ACCURACY = 1000
+
+_PAIR_SUMS = ("row_count", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+_PAIR_MINIMA = ("min_a", "min_b")
+_PAIR_MAXIMA = ("max_a", "max_b")
+
+
+def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column, named in ``feature``: its counts, range, mean and population spread."""
+    return (
+        _long_form(rows, columns)
+        .groupBy("position")
+        .agg(
+            F.count_if("is_row").alias("row_count"),
+            F.count_if(F.col("is_row") & F.col("value").isNull()).alias("null_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_pop("value").alias("stddev_value"),
+        )
+        .select(_column_name(columns), "*")
+        .drop("position")
+    )
+
+
+def column_deciles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Nine rows per column, named in ``feature``: estimated deciles of its non-null values."""
+    deciles = list(range(1, 10))
+    cuts = F.percentile_approx("value", [decile / 10 for decile in deciles], _DECILE_ACCURACY)
+    return (
+        _long_form(rows, columns)
+        .groupBy("position")
+        .agg(F.count("value").alias("value_count"), cuts.alias("cuts"))
+        .withColumn("decile", F.explode(F.lit(deciles)))
+        .select(
+            _column_name(columns),
+            "decile",
+            "value_count",
+            F.get("cuts", F.col("decile") - 1).alias("cut_value"),
+        )
+    )
+
+
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every two columns, over the rows in which both are present.
+
+    Reads ``rows`` twice. The correlation is null if either column is constant over those rows.
+    """
+    means = rows.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in columns)).first()
+
+    def about_the_means(left: str, right: str) -> Column:
+        both_sums = F.col(f"sum_{left}") * F.col(f"sum_{right}")
+        return F.col(f"sum_{left}{right}") - F.try_divide(both_sums, "row_count")
+
+    both_vary = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
+    spread = F.sqrt(about_the_means("a", "a") * about_the_means("b", "b"))
+    ratio = F.try_divide(about_the_means("a", "b"), spread)
+    within_range = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return (
+        pair_moments(rows, means.asDict())
+        .where(F.col("column_a") < F.col("column_b"))
+        .select(
+            "column_a",
+            "column_b",
+            F.col("row_count").cast("bigint"),
+            F.when(both_vary, within_range).alias("correlation"),
+        )
+    )
+
+
+def pair_moments(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
+    """Sums and ranges for every ordered pair of columns, over the rows in which both are present.
+
+    Each column is first shifted by its entry in ``centres``; a centre near the mean keeps the
+    sums of squares precise. Tasks reduce their rows with matrix products, which is far cheaper
+    than one SQL aggregate per pair.
+    """
+    names = list(centres)
+    shift = np.array([centres[name] for name in names], dtype=float)
+    figures = (*_PAIR_SUMS, *_PAIR_MINIMA, *_PAIR_MAXIMA)
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = (len(names), len(names))
+        count, total, squares, products = (np.zeros(shape) for _ in range(4))
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for batch in batches:
+            raw = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present = ~np.isnan(raw)
+            values = np.where(present, raw - shift[:, None], 0.0)
+            weights = present.astype(float)
+            count += weights @ weights.T
+            total += values @ weights.T
+            squares += (values * values) @ weights.T
+            products += values @ values.T
+            # Columns that are present in the same rows see the same ranges of all others.
+            alike: dict[bytes, list[int]] = {}
+            for position, pattern in enumerate(present):
+                alike.setdefault(pattern.tobytes(), []).append(position)
+            for positions in alike.values():
+                seen = raw.compress(present[positions[0]], axis=1)
+                least = np.fmin.reduce(seen, axis=1, initial=np.inf, keepdims=True)
+                most = np.fmax.reduce(seen, axis=1, initial=-np.inf, keepdims=True)
+                low[:, positions] = np.minimum(low[:, positions], least)
+                high[:, positions] = np.maximum(high[:, positions], most)
+        squared = (count, total, total.T, squares, squares.T, products, low, low.T, high, high.T)
+        yield pa.record_batch(
+            [np.repeat(names, len(names)), names * len(names), *(m.ravel() for m in squared)],
+            names=["column_a", "column_b", *figures],
+        )
+
+    schema = ", ".join(["column_a string", "column_b string", *(f"{f} double" for f in figures)])
+    return (
+        _with_placeholder_row(rows, names)
+        .select(names)
+        .mapInArrow(reduce_partition, schema)
+        .groupBy("column_a", "column_b")
+        .agg(
+            *(F.sum(name).alias(name) for name in _PAIR_SUMS),
+            *(F.min(name).alias(name) for name in _PAIR_MINIMA),
+            *(F.max(name).alias(name) for name in _PAIR_MAXIMA),
+        )
+    )
+
+
+def _with_placeholder_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as doubles, and a row of nulls so that an empty table still reports them all."""
+    real = rows.select(F.lit(True).alias("is_row"), *(F.col(c).cast("double") for c in columns))
+    placeholder = rows.sparkSession.sql("SELECT false AS is_row")
+    return real.unionByName(placeholder, allowMissingColumns=True)
+
+
+def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = F.posexplode(F.array(*columns)).alias("position", "value")
+    return _with_placeholder_row(rows, columns).select("is_row", values)
+
+
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.get(F.lit(list(columns)), "position").alias("feature")

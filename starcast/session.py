@@ -1,0 +1,15 @@
+"""The Spark session of the command-line tools. Library functions use the caller's session."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def create_session(app_name: str) -> SparkSession:
+    """Start or reuse a session. Master, memory and shuffle width are left to ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
