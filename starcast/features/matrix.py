@@ -43,15 +43,18 @@ class FeatureTables:
         """The tables that :meth:`write` left in ``folder``."""
         return cls(*(spark.read.parquet(files.child(folder, n)) for n in ("users", "businesses")))
 
+    def attach(self, pairs: DataFrame, how: JoinKind, skew: KeySkew | None = None) -> DataFrame:
+        """``pairs`` with all columns of both tables."""
+        return lookup(pairs, {"user_id": self.users, "business_id": self.businesses}, how, skew=skew)
+
     def training_matrix(self, ratings: DataFrame) -> DataFrame:
         """The ratings whose user and business both have a profile, with the 45 features."""
         return self._matrix(ratings, "inner")
 
-    def scoring_matrix(self, pairs: DataFrame, skew: KeySkew | None = None) -> DataFrame:
+    def scoring_matrix(self, pairs: DataFrame) -> DataFrame:
         """All pairs with the 45 features. A side without a profile has nulls throughout."""
-        return self._matrix(pairs, "left", skew)
+        return self._matrix(pairs, "left")
 
-    def _matrix(self, pairs: DataFrame, how: JoinKind, skew: KeySkew | None = None) -> DataFrame:
-        sides = {"user_id": self.users, "business_id": self.businesses}
+    def _matrix(self, pairs: DataFrame, how: JoinKind) -> DataFrame:
         as_doubles = [f"CAST({name} AS DOUBLE) AS {name}" for name in MODEL_FEATURES]
-        return lookup(pairs, sides, how, skew=skew).selectExpr(*pairs.columns, *as_doubles)
+        return self.attach(pairs, how).selectExpr(*pairs.columns, *as_doubles)

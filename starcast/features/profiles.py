@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.features.columns import FEATURE_GROUPS
-from starcast.functions.values import fill_missing
+from starcast.functions.values import filled_sql
 
 
 def user_features(users: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def standing_columns() -> list[Column]:
 
 def location_columns() -> list[Column]:
     """A business's coordinates, each 0.0 where it is missing."""
-    return [fill_missing(F.col(name), 0.0).alias(name) for name in ("latitude", "longitude")]
+    return [F.expr(filled_sql(name, 0.0)).alias(name) for name in ("latitude", "longitude")]
 
 
 def supplied_fields(businesses: DataFrame) -> DataFrame:

@@ -16,9 +16,18 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def fill_missing(value: Column, fill: float) -> Column:
-    """``value``, or ``fill`` where it is null or NaN."""
-    return F.when(~F.isnan(value) & value.isNotNull(), value).otherwise(fill)
+def number_sql(column: str) -> str:
+    """SQL for a column as a double, null where it is NaN.
+
+    Text, because one parsed expression over dozens of columns is much quicker to build than the
+    same expression put together call by call.
+    """
+    return f"nanvl(double(`{column}`), NULL)"
+
+
+def filled_sql(column: str, fill: float) -> str:
+    """SQL for a column as a double, ``fill`` where it is null or NaN."""
+    return f"coalesce({number_sql(column)}, double('{fill!r}'))"
 
 
 def entry_count(collection: Column) -> Column:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import number_sql
+
 # The quantile sketch misplaces a cut by at most one part in this many of the values.
 _DECILE_ACCURACY = 1000
 
@@ -17,6 +19,12 @@ _PAIR_MINIMA = ("min_a", "min_b")
 _PAIR_MAXIMA = ("max_a", "max_b")
 
 
+def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Each column's mean over the values that are neither null nor NaN; 0.0 without any."""
+    means = rows.selectExpr(*(f"zeroifnull(avg({number_sql(name)}))" for name in columns))
+    return dict(zip(columns, means.first(), strict=True))
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, named in ``feature``: its counts, range, mean and population spread."""
     return (
@@ -58,7 +66,6 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Reads ``rows`` twice. The correlation is null if either column is constant over those rows.
     """
-    means = rows.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in columns)).first()
 
     def about_the_means(left: str, right: str) -> Column:
         both_sums = F.col(f"sum_{left}") * F.col(f"sum_{right}")
@@ -69,7 +76,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ratio = F.try_divide(about_the_means("a", "b"), spread)
     within_range = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     return (
-        pair_moments(rows, means.asDict())
+        pair_moments(rows, column_means(rows, columns))
         .where(F.col("column_a") < F.col("column_b"))
         .select(
             "column_a",

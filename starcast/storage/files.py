@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -29,14 +30,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies inside it, however the two are spelled."""
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse an output path that holds anything but an earlier Spark output of the same format.
 
-    def qualified(text: str) -> str:
-        system, location = _locate(spark, text)
-        return child(system.makeQualified(location).toString(), "")
-
-    return qualified(path).startswith(qualified(folder))
+    Spark's overwrite mode empties its target, so a mistyped path could otherwise cost data.
+    """
+    own_file = re.compile(rf"\.?(part-.+\.{extension}|_SUCCESS|_temporary)(\.crc)?")
+    for name in list_names(spark, path):
+        if not own_file.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -37,6 +37,7 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of an earlier one, and return that table."""
+    files.require_replaceable(rows.sparkSession, path, "parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
