@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,15 @@ from starcast.plans import queries as plans
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module, by name."""
+    """Every query, by name."""
+    return queries_in(plans, features, models, evaluation)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that ``modules`` define, by name."""
     return {
         name: function
-        for module in (plans, features, models, evaluation)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_")

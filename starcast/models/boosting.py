@@ -7,8 +7,10 @@ got wrong. That is what lets a long fit be saved as it goes and continued after
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -19,20 +21,42 @@ from starcast.models.settings import PRODUCTION, BoostingSettings
 from starcast.models.training_set import TrainingSet, measure_rmse, with_label
 from starcast.storage.workspace import shared_folder
 
+# A fitted predictor and the weight of its prediction in a sum.
+Term = tuple[Transformer, float]
+
 # MLlib runs a job for each level of each tree. With fewer rows than the first figure a task is
 # mostly overhead; with more than the second, its cached block outgrows a core's memory.
 _MIN_ROWS_PER_TASK = 16_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
-_VECTOR, _TARGET, _STAGE_OUTPUT = "_features", "_target", "_stage_output"
+# MLlib's trees after the first learn the gradient of the squared error: twice the residual.
+_GRADIENT_SCALE = 2
+
+_VECTOR, _TARGET, _TERM = "_features", "_target", "_term"
 
 
 @dataclass(frozen=True)
 class Stage:
-    """Trees whose summed output, times ``weight``, is added to the prediction."""
+    """One MLlib ensemble, of whose first tree only ``first_tree_weight`` is applied.
+
+    MLlib applies the first tree in full, whatever the learning rate. On the ratings themselves
+    that is a quick start. On residuals it would be a long step into noise, so a later stage takes
+    the excess back.
+    """
 
     trees: GBTRegressionModel
-    weight: float
+    first_tree_weight: float
+
+    def terms(self) -> list[Term]:
+        """The weighted predictions that add up to the stage's."""
+        return [(self.trees, 1.0), *self.correction()]
+
+    def correction(self) -> list[Term]:
+        """What to add to the ensemble's own prediction."""
+        if self.first_tree_weight == 1:
+            return []
+        first = self.trees.trees[0].setFeaturesCol(_VECTOR).setPredictionCol(_TERM)
+        return [(first, self.first_tree_weight - 1)]
 
 
 @dataclass(frozen=True)
@@ -56,7 +80,7 @@ class RatingModel:
 
     def predict(self, matrix: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to a table or stream that has the model's features."""
-        return self._predict_keeping_vector(matrix, output).drop(_VECTOR)
+        return self._with_sum(matrix, _terms(self.stages), output).drop(_VECTOR)
 
     def rmse(self, matrix: DataFrame) -> float:
         """The root mean squared error over the labelled rows of ``matrix``."""
@@ -66,58 +90,48 @@ class RatingModel:
         """The mean squared error of the first tree, the first two, and so on; a pass per stage."""
         errors = []
         for count, stage in enumerate(self.stages):
-            before = replace(self, stages=self.stages[:count])
-            targets = before._targets(with_label(matrix), stage.weight)
-            scaled = stage.trees.evaluateEachIteration(targets, "squared")
-            errors.extend(error * stage.weight**2 for error in scaled)
+            settled = [*_terms(self.stages[:count]), *stage.correction()]
+            residuals = self._residuals(with_label(matrix), settled)
+            errors.extend(stage.trees.evaluateEachIteration(residuals, "squared"))
         return errors
 
     def extended(self, training: TrainingSet, rounds: int) -> RatingModel:
-        """This model with a further stage of ``rounds`` trees.
-
-        MLlib applies the first tree of an ensemble in full, whatever the learning rate. On the
-        ratings themselves that is a quick start, but on residuals it is a long step into noise.
-        So a later stage is scaled to go as far as its number of shrunken steps would.
-        """
+        """This model with a further stage of ``rounds`` trees."""
         shared_folder(training.rows.sparkSession)
-        weight = 1 - (1 - self.settings.learning_rate) ** rounds if self.stages else 1.0
-        learner = self._learner(training.row_count, rounds, weight)
-        trees = learner.fit(self._targets(_laid_out(training), weight))
-        return replace(self, stages=(*self.stages, Stage(trees, weight)))
+        residuals = self._residuals(_laid_out(training), _terms(self.stages))
+        trees = self._learner(training.row_count, rounds).fit(residuals)
+        stage = Stage(trees, self.settings.learning_rate if self.stages else 1.0)
+        return replace(self, stages=(*self.stages, stage))
 
-    def _learner(self, row_count: int, rounds: int, weight: float) -> GBTRegressor:
+    def _learner(self, row_count: int, rounds: int) -> GBTRegressor:
         settings = self.settings
-        # MLlib's trees learn the gradient, which is twice the residual of the scaled target.
-        gradient_scale = 2 / weight
         return GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=_TARGET,
-            predictionCol=_STAGE_OUTPUT,
+            predictionCol=_TERM,
             maxIter=rounds,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            stepSize=settings.learning_rate / gradient_scale,
+            stepSize=settings.learning_rate / _GRADIENT_SCALE,
             minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=settings.min_split_gain * gradient_scale**2 / row_count,
+            minInfoGain=settings.min_split_gain * _GRADIENT_SCALE**2 / row_count,
             subsamplingRate=settings.row_share,
             # Without the decimal point, "1" would mean one feature and not all of them.
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed + self.rounds,
         )
 
-    def _targets(self, labelled: DataFrame, weight: float) -> DataFrame:
-        """What a next stage of the given weight has to predict for the model to be right."""
-        residual = F.col("stars") - F.col("_so_far")
-        predicted = self._predict_keeping_vector(labelled, "_so_far")
-        return predicted.select(_VECTOR, (residual / weight).alias(_TARGET))
+    def _residuals(self, labelled: DataFrame, terms: list[Term]) -> DataFrame:
+        residual = (F.col("stars") - F.col("_so_far")).alias(_TARGET)
+        return self._with_sum(labelled, terms, "_so_far").select(_VECTOR, residual)
 
-    def _predict_keeping_vector(self, matrix: DataFrame, output: str) -> DataFrame:
+    def _with_sum(self, matrix: DataFrame, terms: list[Term], output: str) -> DataFrame:
         values = ", ".join(filled_sql(name, fill) for name, fill in self.fills.items())
         vector = array_to_vector(F.expr(f"array({values})"))
         rows = matrix.withColumns({_VECTOR: vector, output: F.lit(0.0)})
-        for stage in self.stages:
-            total = F.col(output) + stage.weight * F.col(_STAGE_OUTPUT)
-            rows = stage.trees.transform(rows).withColumn(output, total).drop(_STAGE_OUTPUT)
+        for predictor, weight in terms:
+            total = F.col(output) + weight * F.col(_TERM)
+            rows = predictor.transform(rows).withColumn(output, total).drop(_TERM)
         return rows
 
 
@@ -126,6 +140,10 @@ def fit(training: TrainingSet, settings: BoostingSettings = PRODUCTION) -> Ratin
     return RatingModel.untrained(training, settings).extended(training, settings.rounds)
 
 
+def _terms(stages: Sequence[Stage]) -> list[Term]:
+    return [term for stage in stages for term in stage.terms()]
+
+
 def _laid_out(training: TrainingSet) -> DataFrame:
     """The rows in even partitions and a fixed order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from starcast.models.boosting import RatingModel, Stage
 from starcast.models.settings import BoostingSettings
 from starcast.models.training_set import TrainingSet
+from starcast.operators.concurrency import run_concurrently
 from starcast.storage import files
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,10 @@ def save_model(spark: SparkSession, model: RatingModel, path: str) -> None:
         "rounds_fitted": model.rounds,
         "training_fingerprint": model.fingerprint,
         "features": [{"name": name, "if_missing": fill} for name, fill in model.fills.items()],
-        "stages": [{"folder": stage.trees.uid, "weight": stage.weight} for stage in model.stages],
+        "stages": [
+            {"folder": stage.trees.uid, "first_tree_weight": stage.first_tree_weight}
+            for stage in model.stages
+        ],
     }
     files.publish_json(spark, path, f"{_MANIFEST_PREFIX}{number:06d}.json", manifest)
 
@@ -51,14 +55,16 @@ def load_model(spark: SparkSession, path: str) -> RatingModel:
     manifest = read_manifest(spark, path)
     if manifest is None:
         raise FileNotFoundError(f"no model has been saved to {path}")
+
+    def load_stage(entry: dict[str, Any]) -> Stage:
+        trees = GBTRegressionModel.load(files.child(path, entry["folder"]))
+        return Stage(trees, entry["first_tree_weight"])
+
     return RatingModel(
         settings=BoostingSettings(**manifest["settings"]),
         fills={feature["name"]: feature["if_missing"] for feature in manifest["features"]},
         fingerprint=manifest["training_fingerprint"],
-        stages=tuple(
-            Stage(GBTRegressionModel.load(files.child(path, stage["folder"])), stage["weight"])
-            for stage in manifest["stages"]
-        ),
+        stages=tuple(run_concurrently(spark, load_stage, manifest["stages"])),
     )
 
 

@@ -59,7 +59,7 @@ class BoostingSettings:
 
     def approximated(self) -> dict[str, str]:
         """The settings that take effect a little differently, and how."""
-        notes = {"learning_rate": "the first tree of each stage takes a longer step"}
+        notes = {"learning_rate": "the very first tree is applied in full"}
         if self.feature_share < 1:
             notes["feature_share"] = "features are drawn for each split, not for each tree"
         if self.min_split_gain:
