@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starcast.models.boosting import fit
+from starcast.models.queries import ModelInputs
+from starcast.models.settings import BoostingSettings
 from starcast.sources.dataset import Dataset
 from tests import edge_cases
 from tests.support import write_tables
@@ -76,3 +79,14 @@ def configure(spark):
 def no_broadcast(configure):
     """Makes every table count as too large to broadcast, as on a cluster."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def small(spark, small_dir):
+    """The features and matrices of the smallest sample."""
+    return ModelInputs(spark, small_dir)
+
+
+@pytest.fixture(scope="session")
+def small_model(small):
+    return fit(small.training, BoostingSettings(rounds=5))

@@ -5,11 +5,14 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.evaluation.duckdb_sql import PROFILE_BLEND
+from starcast.features.duckdb_sql import USABLE_RATINGS
 from starcast.sources import schemas
 
 TABLE_SCHEMAS = {
@@ -24,6 +27,25 @@ TABLE_SCHEMAS = {
 }
 
 
+class HoldoutCheck:
+    """Knows the true stars of the hold-out pairs, and how well the yardsticks predict them."""
+
+    def __init__(self, data_dir):
+        self.pairs = run_sql(PROFILE_BLEND, data_dir).to_pandas().set_index("line_no")
+        self.training = run_sql(USABLE_RATINGS, data_dir).to_pandas().set_index("line_no")
+        self.mean_rmse = root_mean_square(self.pairs.stars.dropna() - self.training.stars.mean())
+        self.blend_rmse = root_mean_square(self.pairs.error.dropna())
+
+    def rmse(self, scored, column="prediction"):
+        predicted = scored.toPandas().set_index("line_no")[column]
+        assert sorted(predicted.index) == sorted(self.pairs.index)
+        assert np.isfinite(predicted).all()
+        return root_mean_square((predicted - self.pairs.stars).dropna())
+
+    def assert_beats_yardsticks(self, rmse):
+        assert rmse < min(0.9 * self.mean_rmse, self.blend_rmse)
+
+
 def write_parquet(path, rows, schema):
     """Write tuples, or dictionaries that leave out their null columns, as one Parquet file."""
     fields = StructType.fromDDL(schema)
