@@ -6,33 +6,24 @@ got wrong. That is what lets a long fit be saved as it goes and continued after
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.values import filled_sql
 from starcast.models.settings import PRODUCTION, BoostingSettings
-from starcast.models.training_set import TrainingSet, measure_rmse, with_label
-from starcast.storage.workspace import shared_folder
+from starcast.models.training_set import VECTOR, TrainingSet, measure_rmse, with_label, with_vector
 
 # A fitted predictor and the weight of its prediction in a sum.
 Term = tuple[Transformer, float]
 
-# MLlib runs a job for each level of each tree. With fewer rows than the first figure a task is
-# mostly overhead; with more than the second, its cached block outgrows a core's memory.
-_MIN_ROWS_PER_TASK = 16_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
 # MLlib's trees after the first learn the gradient of the squared error: twice the residual.
 _GRADIENT_SCALE = 2
 
-_VECTOR, _TARGET, _TERM = "_features", "_target", "_term"
+_TARGET, _TERM = "_target", "_term"
 
 
 @dataclass(frozen=True)
@@ -55,7 +46,7 @@ class Stage:
         """What to add to the ensemble's own prediction."""
         if self.first_tree_weight == 1:
             return []
-        first = self.trees.trees[0].setFeaturesCol(_VECTOR).setPredictionCol(_TERM)
+        first = self.trees.trees[0].setFeaturesCol(VECTOR).setPredictionCol(_TERM)
         return [(first, self.first_tree_weight - 1)]
 
 
@@ -80,7 +71,7 @@ class RatingModel:
 
     def predict(self, matrix: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to a table or stream that has the model's features."""
-        return self._with_sum(matrix, _terms(self.stages), output).drop(_VECTOR)
+        return _with_sum(with_vector(matrix, self.fills), _terms(self.stages), output).drop(VECTOR)
 
     def rmse(self, matrix: DataFrame) -> float:
         """The root mean squared error over the labelled rows of ``matrix``."""
@@ -88,17 +79,15 @@ class RatingModel:
 
     def mse_by_round(self, matrix: DataFrame) -> list[float]:
         """The mean squared error of the first tree, the first two, and so on; a pass per stage."""
-        errors = []
+        vectors, errors = with_vector(with_label(matrix), self.fills), []
         for count, stage in enumerate(self.stages):
-            settled = [*_terms(self.stages[:count]), *stage.correction()]
-            residuals = self._residuals(with_label(matrix), settled)
+            residuals = _residuals(vectors, [*_terms(self.stages[:count]), *stage.correction()])
             errors.extend(stage.trees.evaluateEachIteration(residuals, "squared"))
         return errors
 
     def extended(self, training: TrainingSet, rounds: int) -> RatingModel:
         """This model with a further stage of ``rounds`` trees."""
-        shared_folder(training.rows.sparkSession)
-        residuals = self._residuals(_laid_out(training), _terms(self.stages))
+        residuals = _residuals(training.vectors(), _terms(self.stages))
         trees = self._learner(training.row_count, rounds).fit(residuals)
         stage = Stage(trees, self.settings.learning_rate if self.stages else 1.0)
         return replace(self, stages=(*self.stages, stage))
@@ -106,7 +95,7 @@ class RatingModel:
     def _learner(self, row_count: int, rounds: int) -> GBTRegressor:
         settings = self.settings
         return GBTRegressor(
-            featuresCol=_VECTOR,
+            featuresCol=VECTOR,
             labelCol=_TARGET,
             predictionCol=_TERM,
             maxIter=rounds,
@@ -121,19 +110,6 @@ class RatingModel:
             seed=settings.seed + self.rounds,
         )
 
-    def _residuals(self, labelled: DataFrame, terms: list[Term]) -> DataFrame:
-        residual = (F.col("stars") - F.col("_so_far")).alias(_TARGET)
-        return self._with_sum(labelled, terms, "_so_far").select(_VECTOR, residual)
-
-    def _with_sum(self, matrix: DataFrame, terms: list[Term], output: str) -> DataFrame:
-        values = ", ".join(filled_sql(name, fill) for name, fill in self.fills.items())
-        vector = array_to_vector(F.expr(f"array({values})"))
-        rows = matrix.withColumns({_VECTOR: vector, output: F.lit(0.0)})
-        for predictor, weight in terms:
-            total = F.col(output) + weight * F.col(_TERM)
-            rows = predictor.transform(rows).withColumn(output, total).drop(_TERM)
-        return rows
-
 
 def fit(training: TrainingSet, settings: BoostingSettings = PRODUCTION) -> RatingModel:
     """Fit all rounds in one go. See ``model_store.fit_in_stages`` for a fit that can be resumed."""
@@ -144,14 +120,14 @@ def _terms(stages: Sequence[Stage]) -> list[Term]:
     return [term for stage in stages for term in stage.terms()]
 
 
-def _laid_out(training: TrainingSet) -> DataFrame:
-    """The rows in even partitions and a fixed order.
+def _with_sum(vectors: DataFrame, terms: list[Term], output: str) -> DataFrame:
+    rows = vectors.withColumn(output, F.lit(0.0))
+    for predictor, weight in terms:
+        total = F.col(output) + weight * F.col(_TERM)
+        rows = predictor.transform(rows).withColumn(output, total).drop(_TERM)
+    return rows
 
-    MLlib draws rows by position. With the order fixed, the seed decides the model, and a
-    partition that is lost with its executor comes back the same.
-    """
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(training.row_count / _MIN_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(training.row_count / _MAX_ROWS_PER_TASK))
-    rows = training.rows.select("line_no", "stars", *training.features)
-    return rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
+
+def _residuals(vectors: DataFrame, terms: list[Term]) -> DataFrame:
+    residual = (F.col("stars") - F.col("_so_far")).alias(_TARGET)
+    return _with_sum(vectors, terms, "_so_far").select(VECTOR, residual)

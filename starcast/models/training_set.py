@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+import math
+import threading
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.evaluation import metrics
 from starcast.features.columns import MODEL_FEATURES
-from starcast.functions.values import is_finite, number_sql
+from starcast.functions.values import filled_sql, is_finite, number_sql
+from starcast.storage.workspace import checkpoint
+
+# The column that holds a row's features in the form that MLlib takes.
+VECTOR = "_features"
 
 # Features whose absence says something. A value outside their range lets a tree split on it.
 MISSING_MARKERS = {"price_range_raw": -1.0}
 
+# MLlib runs a job for each level of each tree. With fewer rows than the first figure a task is
+# mostly overhead; with more than the second, its cached block outgrows a core's memory.
+_MIN_ROWS_PER_TASK = 16_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingSet:
     """Rows with ``line_no``, ``stars`` and features.
 
@@ -31,6 +43,8 @@ class TrainingSet:
     mean_stars: float
     fills: dict[str, float]
     fingerprint: int
+    _vectors: DataFrame | None = field(default=None, init=False, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingSet:
@@ -55,6 +69,21 @@ class TrainingSet:
         """The feature columns, in order."""
         return list(self.fills)
 
+    def vectors(self) -> DataFrame:
+        """The stars and feature vectors, checkpointed on first use and shared by all fits.
+
+        MLlib draws rows by position. With even partitions in a fixed order the seed alone decides
+        the model, and a partition that is lost with its executor is read back as it was.
+        """
+        with self._lock:
+            if self._vectors is None:
+                cores = self.rows.sparkSession.sparkContext.defaultParallelism
+                worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
+                tasks = max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
+                laid_out = self.rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
+                self._vectors = checkpoint(with_vector(laid_out, self.fills).select("stars", VECTOR))
+            return self._vectors
+
     def using(self, features: Iterable[str]) -> TrainingSet:
         """The same rows with only some of the features."""
         return replace(self, fills={name: self.fills[name] for name in features})
@@ -73,6 +102,12 @@ def with_label(pairs: DataFrame) -> DataFrame:
     return pairs.where(is_finite(F.col("stars")))
 
 
+def with_vector(matrix: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    """Add the features named in ``fills`` as one dense vector, with the missing ones filled."""
+    values = ", ".join(filled_sql(name, fill) for name, fill in fills.items())
+    return matrix.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+
+
 def measure_rmse(scored: DataFrame) -> float:
     """The root mean squared error of scored pairs, of which some must have stars."""
     error = metrics.rmse(scored).first().rmse

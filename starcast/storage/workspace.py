@@ -53,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, files.child(scratch, "rows"))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the few actions inside the ``with`` block."""
