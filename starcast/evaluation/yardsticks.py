@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.metrics import labelled
 from starcast.features.rating_stats import usable_ratings
-from starcast.functions.ratings import mean_absolute, root_mean_square
+from starcast.functions.ratings import NEUTRAL_STARS, mean_absolute, root_mean_square
 from starcast.operators.joins import lookup
 from starcast.operators.tables import report_rows
 from starcast.storage.workspace import materialize
 
-# The middle of the star scale, assumed where nothing else is known.
-NEUTRAL_STARS = 3.0
-
 
 def profile_blend(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add a ``prediction`` halfway between the user's average and the business's stars.

@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.features.business import business_features
 from starcast.features.columns import MODEL_FEATURES
 from starcast.features.encoding import DEFAULT_ENCODING, Encoding
 from starcast.features.profiles import user_features
+from starcast.operators.distributions import weighted_values
 from starcast.operators.joins import JoinKind, KeySkew, lookup
+from starcast.operators.moments import column_means
+from starcast.operators.tables import stack
 from starcast.sources.dataset import SiteTables
 from starcast.storage import files
 from starcast.storage.workspace import materialize, store
@@ -45,7 +49,7 @@ class FeatureTables:
 
     def attach(self, pairs: DataFrame, how: JoinKind, skew: KeySkew | None = None) -> DataFrame:
         """``pairs`` with all columns of both tables."""
-        return lookup(pairs, {"user_id": self.users, "business_id": self.businesses}, how, skew=skew)
+        return lookup(pairs, self._sides, how, skew=skew)
 
     def training_matrix(self, ratings: DataFrame) -> DataFrame:
         """The ratings whose user and business both have a profile, with the 45 features."""
@@ -55,6 +59,32 @@ class FeatureTables:
         """All pairs with the 45 features. A side without a profile has nulls throughout."""
         return self._matrix(pairs, "left")
 
+    def training_values(self, ratings: DataFrame) -> DataFrame:
+        """The weighted values of the training matrix's features, without building the matrix."""
+
+        def side(key: str, other_key: str) -> DataFrame:
+            known = lookup(ratings, {other_key: self._sides[other_key].select(other_key)}, "inner")
+            return self._values(known, key, "inner")
+
+        return side("user_id", "business_id").unionByName(side("business_id", "user_id"))
+
+    def scoring_values(self, pairs: DataFrame) -> DataFrame:
+        """The weighted values of the scoring matrix's features, without building the matrix."""
+        return stack(self._values(pairs, key, "left") for key in self._sides)
+
+    def typical_values(self) -> dict[str, float]:
+        """Each model feature's mean over the profiles, a cheap guess at its mean in a matrix."""
+        return column_means(stack(self._sides.values()), MODEL_FEATURES)
+
+    @property
+    def _sides(self) -> dict[str, DataFrame]:
+        return {"user_id": self.users, "business_id": self.businesses}
+
+    def _values(self, pairs: DataFrame, key: str, how: JoinKind) -> DataFrame:
+        profiles = self._sides[key]
+        weighted = pairs.groupBy(key).agg(F.count("*").alias("weight")).join(profiles, key, how)
+        return weighted_values(weighted, [n for n in MODEL_FEATURES if n in profiles.columns])
+
     def _matrix(self, pairs: DataFrame, how: JoinKind) -> DataFrame:
         as_doubles = [f"CAST({name} AS DOUBLE) AS {name}" for name in MODEL_FEATURES]
         return self.attach(pairs, how).selectExpr(*pairs.columns, *as_doubles)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.features import activity, attributes, categories, hours, profiles, rating_stats
-from starcast.features.columns import CATEGORY_FLAGS, MODEL_FEATURES
+from starcast.features.columns import CATEGORY_FLAGS
 from starcast.features.encoding import Encoding
 from starcast.features.matrix import FeatureTables
 from starcast.functions.attributes import alcohol as alcohol_offer
-from starcast.operators import frequencies, statistics
+from starcast.functions.ratings import NEUTRAL_STARS
+from starcast.operators import distributions, frequencies, moments
 from starcast.operators.tables import stack
 from starcast.sources.dataset import Dataset
 from starcast.storage.sizing import spread
-from starcast.storage.workspace import materialize
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,25 +193,28 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's statistics in both matrices, to spot empty, constant or shifted ones."""
     data = Dataset(spark, data_dir)
     features = FeatureTables.build(data)
-    matrices = {
-        "training": features.training_matrix(spread(data.ratings, "line_no")),
-        "scoring": features.scoring_matrix(spread(data.holdout, "line_no")),
+    values = {
+        "training": features.training_values(data.ratings),
+        "scoring": features.scoring_values(data.holdout),
     }
     return stack(
-        statistics.column_profile(rows, MODEL_FEATURES).select(F.lit(name).alias("matrix"), "*")
-        for name, rows in matrices.items()
+        distributions.profile(rows).select(F.lit(name).alias("matrix"), "*")
+        for name, rows in values.items()
     )
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the features and the label, to find useful and redundant features."""
-    matrix = materialize(_training_matrix(spark, data_dir).select("stars", *MODEL_FEATURES))
-    return statistics.correlations(matrix, matrix.columns)
+    data = Dataset(spark, data_dir)
+    features = FeatureTables.build(data)
+    matrix = features.training_matrix(spread(data.ratings, "line_no"))
+    return moments.correlations(matrix, {**features.typical_values(), "stars": NEUTRAL_STARS})
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated deciles of every training feature, for binning and for spotting heavy tails."""
-    return statistics.column_deciles(_training_matrix(spark, data_dir), MODEL_FEATURES)
+    data = Dataset(spark, data_dir)
+    return distributions.deciles(FeatureTables.build(data).training_values(data.ratings))
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +235,3 @@ def frequent_rating_keys(spark: SparkSession, data_dir: str, min_share: float =
 
 def _filled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.with_filled_hours(hours.with_own_hours(Dataset(spark, data_dir).businesses))
-
-
-def _training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    return FeatureTables.build(data).training_matrix(spread(data.ratings, "line_no"))

@@ -15,12 +15,12 @@ _CLOCK_TIME = r"\A *(?:(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]|24:0?0) *\z"
 
 def opening_text(span: Column) -> Column:
     """The text before the first dash."""
-    return F.split_part(span, F.lit("-"), F.lit(1))
+    return F.substring_index(span, "-", 1)
 
 
 def closing_text(span: Column) -> Column:
-    """The text between the first dash and the next, empty if there is no dash."""
-    return F.split_part(span, F.lit("-"), F.lit(2))
+    """The text between the first dash and the next, null if there is no dash."""
+    return F.get(F.split(span, "-"), 1)
 
 
 def clock_decimal(time: Column) -> Column:

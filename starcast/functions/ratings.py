@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.values import is_finite
 
+# The middle of the star scale, assumed where nothing else is known.
+NEUTRAL_STARS = 3.0
 # Bands of absolute error, each from its first figure up to but excluding its second.
 ERROR_BANDS = ((0, 1), (1, 2), (2, 3), (3, 4), (4, float("inf")))
 

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starcast.features.columns import MODEL_FEATURES
+from starcast.functions.ratings import NEUTRAL_STARS
 from starcast.functions.values import number_sql
 from starcast.models.training_set import with_label
-from starcast.operators.statistics import column_means, pair_moments
+from starcast.operators.moments import pair_moments
 from starcast.operators.tables import local_table
 
 LABEL = "stars"
@@ -33,7 +33,7 @@ class Products:
     """The sums of products of centred columns over the labelled rows of a matrix.
 
     A missing value counts as its column's centre. ``varying`` names the features that take more
-    than one value.
+    than one value in training.
     """
 
     centres: dict[str, float]
@@ -42,22 +42,28 @@ class Products:
     varying: list[str]
 
     @classmethod
-    def of(cls, matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Products:
-        """Centre the features and the stars on their own means. Reads ``matrix`` twice."""
-        return cls.around(matrix, column_means(with_label(matrix), [*features, LABEL]))
+    def about_means(cls, matrix: DataFrame, guesses: Mapping[str, float]) -> Products:
+        """Centre the stars and the features on their own means, in a single pass.
+
+        ``guesses`` names the features, each with a typical value. The sums are taken around
+        those and then moved to the true means.
+        """
+        rough = {**guesses, LABEL: NEUTRAL_STARS}
+        pairs = _pair_moments(matrix, rough)
+        off = {name: pairs[name, name].sum_a / (pairs[name, name].row_count or 1) for name in rough}
+        sums = {
+            (a, b): row.sum_ab - off[a] * row.sum_b - off[b] * (row.sum_a - row.row_count * off[a])
+            for (a, b), row in pairs.items()
+        }
+        means = {name: rough[name] + off[name] for name in rough}
+        varying = [name for name in guesses if pairs[name, name].a_varies]
+        return cls(means, int(pairs[LABEL, LABEL].row_count), sums, varying)
 
-    @classmethod
-    def around(cls, matrix: DataFrame, centres: Mapping[str, float]) -> Products:
-        """Centre the columns on the given values, such as the means of the training rows."""
-        moments = pair_moments(with_label(matrix), centres).collect()
-        pairs = {(row.column_a, row.column_b): row for row in moments}
-        row_count = int(pairs[LABEL, LABEL].row_count)
-        if not row_count:
-            raise ValueError("there are no rows with stars")
-        features = [name for name in centres if name != LABEL]
-        varying = [name for name in features if pairs[name, name].min_a < pairs[name, name].max_a]
+    def over(self, matrix: DataFrame) -> Products:
+        """The products of other rows, such as hold-out pairs, around the same centres."""
+        pairs = _pair_moments(matrix, self.centres)
         sums = {names: row.sum_ab for names, row in pairs.items()}
-        return cls(dict(centres), row_count, sums, varying)
+        return replace(self, row_count=int(pairs[LABEL, LABEL].row_count), sums=sums)
 
     def regress(
         self, features: Sequence[str], target: str = LABEL, penalty: float = 0.0
@@ -112,7 +118,7 @@ def select_forward(training: Products, holdout: DataFrame, min_gain: float = 1e-
     Step 0 is the intercept alone. Features that add nothing to the chosen ones are skipped, and
     ties go by name.
     """
-    testing = Products.around(holdout, training.centres)
+    testing = training.over(holdout)
     chosen: list[str] = []
     to_beat = testing.rmse({})
     steps = [(0, None, training.rmse({}), to_beat)]
@@ -131,3 +137,11 @@ def select_forward(training: Products, holdout: DataFrame, min_gain: float = 1e-
         steps.append((len(chosen), winner, training.rmse(training.regress(chosen)), to_beat))
     schema = "step int, feature string, train_rmse double, holdout_rmse double"
     return local_table(holdout.sparkSession, steps, schema)
+
+
+def _pair_moments(matrix: DataFrame, centres: Mapping[str, float]) -> dict[tuple[str, str], Row]:
+    moments = pair_moments(with_label(matrix), centres).collect()
+    pairs = {(row.column_a, row.column_b): row for row in moments}
+    if not pairs[LABEL, LABEL].row_count:
+        raise ValueError("there are no rows with stars")
+    return pairs

@@ -47,15 +47,15 @@ class ModelInputs:
         """The features of all users and businesses."""
         return FeatureTables.build(self.data)
 
-    @cached_property
-    def training_matrix(self) -> DataFrame:
-        """The training ratings with their features."""
-        return _stored(self.features.training_matrix(spread(self.data.ratings, "line_no")))
-
     @cached_property
     def training(self) -> TrainingSet:
         """The labelled training rows."""
-        return TrainingSet.of(self.training_matrix)
+        return TrainingSet.of(_stored(self._training_matrix()))
+
+    @cached_property
+    def products(self) -> linear.Products:
+        """All that a linear model needs to know of the training rows."""
+        return linear.Products.about_means(self._training_matrix(), self.features.typical_values())
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -67,6 +67,9 @@ class ModelInputs:
         fit_in_stages(self.training, settings, path)
         return load_model(self.data.spark, path)
 
+    def _training_matrix(self) -> DataFrame:
+        return self.features.training_matrix(spread(self.data.ratings, "line_no"))
+
 
 def train_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK, output: str | None = None
@@ -211,13 +214,13 @@ def forward_selection_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 45 features with a linear model, to shortlist them for the boosted search."""
     inputs = ModelInputs(spark, data_dir)
     holdout = inputs.features.scoring_matrix(inputs.data.holdout)
-    return linear.select_forward(linear.Products.of(inputs.training_matrix), holdout)
+    return linear.select_forward(inputs.products, holdout)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hold-out pairs by ridge regression on the 45 features, to show what trees add."""
     inputs = ModelInputs(spark, data_dir)
-    model = linear.fit_ridge(linear.Products.of(inputs.training_matrix))
+    model = linear.fit_ridge(inputs.products)
     scored = model.predict(inputs.features.scoring_matrix(inputs.data.holdout))
     return scored.select("line_no", "stars", "prediction")
 

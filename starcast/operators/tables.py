@@ -24,6 +24,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """``rows`` and a row of nulls, so that a report by column lists them all for an empty table."""
+    return rows.union(rows.sparkSession.sql(f"SELECT {', '.join(['NULL'] * len(rows.columns))}"))
+
+
 def report_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One row for each mapping of column names to aggregates, all from one pass over ``rows``.
 

@@ -7,7 +7,7 @@ from starcast.evaluation import queries as evaluation
 from starcast.evaluation.duckdb_sql import PROFILE_BLEND
 from starcast.features import queries as features
 from starcast.features.duckdb_sql import EXACT_CATEGORY_REACH, TRAINING_MATRIX
-from starcast.operators import statistics
+from starcast.operators import distributions, moments
 from starcast.operators.frequencies import frequent_values
 from starcast.operators.tables import local_table
 from tests.support import by_key, run_sql
@@ -37,6 +37,15 @@ def test_feature_deciles(spark, data_dir):
             assert row.cut_value is None
 
 
+def test_deciles_of_many_light_values_and_a_few_heavy_ones(spark):
+    values = np.arange(100_000.0)
+    weights = np.where(values % 25_000 == 7, 30_000, 1)
+    table = local_table(spark, zip(values, weights, strict=True), "x double, weight bigint")
+    for row in distributions.deciles(distributions.weighted_values(table, ["x"])).collect():
+        assert row.value_count == weights.sum()
+        assert_near_rank(values.repeat(weights), row.cut_value, row.decile / 10, 0.001)
+
+
 def test_error_quantiles(spark, data_dir):
     scored = run_sql(PROFILE_BLEND, data_dir).to_pandas()
     errors = {stars: rows.error.abs().to_numpy() for stars, rows in scored.groupby("stars")}
@@ -68,7 +77,8 @@ def test_correlations_survive_large_offsets_and_see_partial_constants(spark):
     # "step" varies, but not over the rows in which "half" is present.
     rows = [(a[n], b[n], 0.1 * (n < 250), b[n] if n < 250 else None) for n in range(500)]
     table = local_table(spark, rows, "a double, b double, step double, half double").repartition(5)
-    found = {row[:2]: row[2:] for row in statistics.correlations(table, table.columns).collect()}
+    centres = moments.column_means(table, table.columns)
+    found = {row[:2]: row[2:] for row in moments.correlations(table, centres).collect()}
     assert found["a", "b"] == (500, pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-9))
     assert found["b", "half"] == (250, pytest.approx(1))
     assert found["half", "step"] == (250, None)
