@@ -1,6 +1,6 @@
 """Evaluation queries over a folder of Parquet tables.
 
-They judge the profile blend on the hold-out pairs. To judge a model instead, pass its scored
+They measure the profile blend on the hold-out pairs. To measure a model instead, pass its scored
 pairs to the functions in ``metrics`` and ``breakdowns``.
 """
 

@@ -20,6 +20,7 @@ from starcast.functions.hours import (
     most_frequent,
     opening_text,
     settle_closing_tie,
+    valid_spans,
 )
 
 HOURS_PER_DAY = 24
@@ -83,22 +84,13 @@ def true_hours_features(businesses: DataFrame) -> DataFrame:
     A day that does not close after it opens runs past midnight, so ``0:0-0:0`` lasts 24 hours.
     """
 
-    def times(span: Column) -> Column:
-        opens, closes = clock_hours(opening_text(span)), clock_hours(closing_text(span))
-        has_two_times = F.regexp_count(span, F.lit("-")) == 1
-        return F.when(has_two_times, F.struct(opens.alias("opens"), closes.alias("closes")))
-
-    def is_valid(day: Column) -> Column:
-        return day["opens"].isNotNull() & day["closes"].isNotNull()
-
     def wraps(day: Column) -> Column:
         return day["closes"] <= day["opens"]
 
     def length(day: Column) -> Column:
         return day["closes"] - day["opens"] + F.when(wraps(day), HOURS_PER_DAY).otherwise(0)
 
-    valid_days = F.filter(F.transform(F.map_values("hours"), times), is_valid)
-    own = businesses.select("business_id", valid_days.alias("days")).select(
+    own = businesses.withColumn("days", valid_spans(F.map_values("hours"))).select(
         "business_id",
         F.zeroifnull(F.array_size("days")).cast("bigint").alias("valid_days"),
         F.zeroifnull(F.array_size(F.filter("days", wraps))).cast("bigint").alias("wrapping_days"),

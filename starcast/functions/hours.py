@@ -10,7 +10,7 @@ from starcast.functions.text import plain_decimal
 # Closing times up to this one belong to the night before.
 LAST_NIGHT_HOUR = 6
 
-_CLOCK_TIME = r"\A *(?:(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]|24:0?0) *\z"
+_CLOCK_TIME = r" *(?:(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]|24:0?0) *"
 
 
 def opening_text(span: Column) -> Column:
@@ -33,8 +33,18 @@ def clock_decimal(time: Column) -> Column:
 
 def clock_hours(time: Column) -> Column:
     """A time from 0:0 to 24:0 in hours, so 8:30 is 8.5; null for anything else."""
-    hour, minute = (F.substring_index(time, ":", side).try_cast("int") for side in (1, -1))
-    return F.when(time.rlike(_CLOCK_TIME), hour + minute / 60)
+    return F.when(time.rlike(rf"\A{_CLOCK_TIME}\z"), _in_hours(time))
+
+
+def valid_spans(spans: Column) -> Column:
+    """From an array of days' hours, those made of two valid times, as ``opens`` and ``closes``."""
+
+    def in_hours(span: Column) -> Column:
+        opens, closes = (_in_hours(F.substring_index(span, "-", side)) for side in (1, -1))
+        return F.struct(opens.alias("opens"), closes.alias("closes"))
+
+    valid = F.filter(spans, lambda span: span.rlike(rf"\A{_CLOCK_TIME}-{_CLOCK_TIME}\z"))
+    return F.transform(valid, in_hours)
 
 
 def most_frequent(values: Column) -> Column:
@@ -61,3 +71,8 @@ def most_frequent(values: Column) -> Column:
 def settle_closing_tie(smallest: Column, largest: Column) -> Column:
     """Choose among equally frequent closing times: the earliest at night, else the latest."""
     return F.when(smallest > LAST_NIGHT_HOUR, largest).otherwise(smallest)
+
+
+def _in_hours(valid_time: Column) -> Column:
+    hour, minute = (F.substring_index(valid_time, ":", side).try_cast("int") for side in (1, -1))
+    return hour + minute / 60

@@ -8,6 +8,7 @@ stop during a save leaves the previous model in force.
 from __future__ import annotations
 
 import logging
+import uuid
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -30,11 +31,8 @@ _MANIFEST_PREFIX = "manifest-"
 def save_model(spark: SparkSession, model: RatingModel, path: str) -> None:
     """Make ``model`` the one in ``path``. Stages that are already there are not written again."""
     previous = read_manifest(spark, path)
-    already_saved = {stage["folder"] for stage in previous["stages"]} if previous else set()
-    for stage in model.stages:
-        if stage.trees.uid not in already_saved:
-            stage.trees.write().overwrite().save(files.child(path, stage.trees.uid))
-
+    saved = {entry["uid"]: entry for entry in previous["stages"]} if previous else {}
+    stages = [saved.get(stage.trees.uid) or _save_stage(stage, path) for stage in model.stages]
     number = previous["number"] + 1 if previous else 0
     manifest = {
         "number": number,
@@ -42,10 +40,7 @@ def save_model(spark: SparkSession, model: RatingModel, path: str) -> None:
         "rounds_fitted": model.rounds,
         "training_fingerprint": model.fingerprint,
         "features": [{"name": name, "if_missing": fill} for name, fill in model.fills.items()],
-        "stages": [
-            {"folder": stage.trees.uid, "first_tree_weight": stage.first_tree_weight}
-            for stage in model.stages
-        ],
+        "stages": stages,
     }
     files.publish_json(spark, path, f"{_MANIFEST_PREFIX}{number:06d}.json", manifest)
 
@@ -104,6 +99,12 @@ def fit_in_stages(
     return model
 
 
+def _save_stage(stage: Stage, path: str) -> dict[str, Any]:
+    folder = f"trees-{uuid.uuid4().hex}"
+    stage.trees.save(files.child(path, folder))
+    return {"uid": stage.trees.uid, "folder": folder, "first_tree_weight": stage.first_tree_weight}
+
+
 def _is_same_fit(
     manifest: dict[str, Any] | None, training: TrainingSet, settings: BoostingSettings
 ) -> bool:

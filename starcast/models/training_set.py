@@ -98,7 +98,7 @@ class TrainingSet:
 
 
 def with_label(pairs: DataFrame) -> DataFrame:
-    """The pairs whose stars are a number that a model can learn from or be judged by."""
+    """The pairs whose stars are a number that a model can learn from or be measured against."""
     return pairs.where(is_finite(F.col("stars")))
 
 

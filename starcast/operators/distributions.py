@@ -37,6 +37,7 @@ def profile(values: DataFrame) -> DataFrame:
     means = values.groupBy("feature").agg(F.try_divide(F.sum(weight * value), present).alias("mean"))
     squared_distances = F.sum(weight * (value - F.col("mean")) ** 2)
     is_constant = F.min(value) == F.max(value)
+    # The means are one row per feature, however large the data.
     return (
         values.join(F.broadcast(means), "feature")
         .groupBy("feature", "mean")

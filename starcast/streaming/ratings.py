@@ -53,7 +53,7 @@ def follow_user_stats(
 
 
 def error_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each business's number of judged pairs, their RMSE, and their count in each error band."""
+    """Each business's number of labelled pairs, their RMSE, and their count in each band."""
 
     def combine(rows: DataFrame) -> DataFrame:
         squared_errors = F.sum(F.col("pairs") * F.col("rmse") * F.col("rmse"))

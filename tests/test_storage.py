@@ -1,4 +1,4 @@
-"""The shared working folder, and keyed tables under replays and stops."""
+"""The shared working folder, and keyed tables under updates and stops."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -27,7 +27,7 @@ def counts(spark, **values):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(5))
     assert stored.count() == 5
-    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
+    assert all(workspace.shared_folder(spark) in name for name in stored.inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -45,18 +45,19 @@ def test_storing_replaces_a_table_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_replayed_version_changes_nothing(spark, counters):
-    counters.update(counts(spark, a=1), version=0)
-    counters.update(counts(spark, a=1, b=2), version=1)
+def test_compacting_keeps_the_rows_and_the_version(spark, counters):
+    counters.update(counts(spark, a=1))
+    counters.update(counts(spark, a=1, b=2))
     counters.compact()
-    counters.update(counts(spark, a=1, b=2), version=1)
+    assert counters.next_version() == 2
     assert by_key(counters.read(), "key") == {"a": 2, "b": 2}
+    assert "Exchange" not in physical_plan(counters.read())
 
 
 def test_an_unfinished_write_is_ignored_and_then_redone(spark, counters):
     counters.replace(counts(spark, a=1))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    counts(spark, a=50).write.options(**unmarked).parquet(f"{counters.path}/000000001-changes")
+    counts(spark, a=50).write.options(**unmarked).parquet(f"{counters.path}/000000001-changes-0")
     assert by_key(counters.read(), "key") == {"a": 1}
     counters.update(counts(spark, a=5))
     assert by_key(counters.read(), "key") == {"a": 6}
@@ -67,7 +68,7 @@ def test_changes_are_folded_in_before_they_pile_up(spark, counters, monkeypatch)
     for _ in range(4):
         counters.update(counts(spark, a=1))
     assert by_key(counters.read(), "key") == {"a": 4}
-    obsolete = sorted(Path(folder).name for folder in counters.obsolete_folders())
+    obsolete = sorted(Path(folder).name.rpartition("-")[0] for folder in counters.obsolete_folders())
     assert obsolete == [f"00000000{version}-changes" for version in range(3)]
 
 
