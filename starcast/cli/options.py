@@ -17,7 +17,7 @@ def add_options(parser: ArgumentParser, title: str, defaults: Settings) -> None:
         if isinstance(default, bool):
             group.add_argument(option, action="store_true")
         else:
-            group.add_argument(option, type=type(default), default=default, help=f"default {default}")
+            group.add_argument(option, type=type(default), default=default, help=f"[{default}]")
 
 
 def read_options(parser: ArgumentParser, arguments: Namespace, defaults: Settings) -> Settings:

@@ -26,9 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
 
+    artifacts = arguments.artifacts or f"{arguments.output.rstrip('/')}.artifacts"
     job = PredictionJob(
         create_session("starcast"),
-        artifacts=arguments.artifacts or f"{arguments.output.rstrip('/')}.artifacts",
+        artifacts=arguments.input_folder if arguments.score_only else artifacts,
         settings=settings,
         encoding=read_options(parser, arguments, DEFAULT_ENCODING),
         training_file=arguments.training_file,
@@ -53,7 +54,7 @@ def _parser() -> ArgumentParser:
     add("output", help="folder for the predictions CSV; an earlier output is replaced")
     add("--artifacts", help="folder for the model, features and report; default OUTPUT.artifacts")
     add("--training-file", default=TRAINING_FILE, help="the ratings CSV; default %(default)s")
-    add("--score-only", action="store_true", help="use the model and features in --artifacts")
+    add("--score-only", action="store_true", help="input_folder is an earlier run's artifacts")
     add("--single-file", action="store_true", help="write one CSV file and not several parts")
     add("--nudge", type=float, default=0.0, help="move predictions this far towards whole stars")
     add_options(parser, "model settings", PRODUCTION)

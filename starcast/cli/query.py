@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> ArgumentParser:
     queries = all_queries()
-    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    summaries = (f"  {name}\n      {queries[name].__doc__.splitlines()[0]}" for name in queries)
     parser = ArgumentParser(
         prog="starcast-query",
         description=__doc__,

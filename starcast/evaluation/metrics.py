@@ -35,7 +35,7 @@ def rmse(scored: DataFrame) -> DataFrame:
 
 
 def accuracy_report(scored: DataFrame) -> DataFrame:
-    """The five bands of absolute error, empty ones too, each with its share and the overall RMSE."""
+    """All five bands of absolute error, each with its share and the overall RMSE."""
     error = _measurable_error()
     counts = band_counts(error)
     total = reduce(operator.add, counts)

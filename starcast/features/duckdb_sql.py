@@ -11,7 +11,8 @@ from starcast.features.columns import BUSINESS_FEATURES, CATEGORY_FLAGS, MODEL_F
 
 def plain_decimal(text: str) -> str:
     """SQL for the number that ``text`` spells, or null."""
-    return rf"if(regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)'), try_cast({text} AS DOUBLE), NULL)"
+    pattern = r"[+-]?(\d+\.?\d*|\.\d+)"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS DOUBLE), NULL)"
 
 
 def _clock(piece: int) -> str:
@@ -60,7 +61,8 @@ FROM businesses
 """
 
 ALCOHOL = """
-SELECT business_id, if(attributes IS NULL, NULL, coalesce(attributes['Alcohol'], 'false')) AS alcohol
+SELECT business_id,
+       if(attributes IS NULL, NULL, coalesce(attributes['Alcohol'], 'false')) AS alcohol
 FROM businesses
 """
 
@@ -120,7 +122,8 @@ TRUE_HOURS_FEATURES = r"""
 WITH parts AS (
     SELECT business_id,
            try_cast(regexp_extract(unnest(map_values(hours)),
-                                   '^ *(\d\d?):(\d\d?) *- *(\d\d?):(\d\d?) *$', ['a', 'b', 'c', 'd'])
+                                   '^ *(\d\d?):(\d\d?) *- *(\d\d?):(\d\d?) *$',
+                                   ['a', 'b', 'c', 'd'])
                     AS STRUCT(a INT, b INT, c INT, d INT)) AS t
     FROM businesses),
 days AS (
@@ -318,7 +321,8 @@ measured AS (
     FROM cells AS a JOIN cells AS b ON a.line_no = b.line_no AND a.feature < b.feature
     GROUP BY 1, 2)
 SELECT column_a, column_b, coalesce(row_count, 0) AS row_count, correlation
-FROM (SELECT a.name AS column_a, b.name AS column_b FROM names AS a JOIN names AS b ON a.name < b.name)
+FROM (SELECT a.name AS column_a, b.name AS column_b
+      FROM names AS a JOIN names AS b ON a.name < b.name)
 LEFT JOIN measured USING (column_a, column_b)
 """
 

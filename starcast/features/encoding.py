@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -28,3 +28,8 @@ class Encoding:
 
 
 DEFAULT_ENCODING = Encoding()
+# The default, and each switch on its own.
+VARIANTS = {
+    "default": DEFAULT_ENCODING,
+    **{switch.name: Encoding(**{switch.name: True}) for switch in fields(Encoding)},
+}

@@ -48,8 +48,9 @@ def with_own_hours(businesses: DataFrame, encoding: Encoding = DEFAULT_ENCODING)
         return F.array_compact(times)
 
     usual = "closing_first_seen" if encoding.first_closing_wins else "closing_mode"
+    readings = {"_opens": readable(opening_text), "_closes": readable(closing_text)}
     return (
-        businesses.withColumns({"_opens": readable(opening_text), "_closes": readable(closing_text)})
+        businesses.withColumns(readings)
         .withColumn("_modes", most_frequent(F.col("_closes")))
         .withColumns(
             {

@@ -8,24 +8,25 @@ new folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.evaluation import metrics
-from starcast.features.columns import FEATURE_GROUPS, MODEL_FEATURES
-from starcast.features.matrix import FeatureTables
+from starcast.features.columns import FEATURE_GROUPS
+from starcast.features.encoding import VARIANTS, Encoding
 from starcast.features.rating_stats import usable_ratings
 from starcast.models import adaptive_search, collaborative, diagnostics, folds, linear
 from starcast.models.boosting import RatingModel, fit
 from starcast.models.grid_search import search_grid
+from starcast.models.inputs import ModelInputs
 from starcast.models.model_store import fit_in_stages, load_model
 from starcast.models.recommend import recommend_local
 from starcast.models.scoring import score_pairs
 from starcast.models.selection import FeatureStudy
 from starcast.models.settings import DEPTH_BY_RATE, QUICK, WIDE_GRID, BoostingSettings, Grid
 from starcast.models.training_set import TrainingSet
+from starcast.operators.concurrency import run_concurrently
 from starcast.operators.tables import local_table
 from starcast.sources.dataset import Dataset
 from starcast.sources.sinks import write_predictions
@@ -33,50 +34,19 @@ from starcast.storage import files
 from starcast.storage.sizing import spread
 from starcast.storage.workspace import materialize, output_folder, store
 
+# The candidates of a forward selection unless others are given.
 SHORTLIST = ("average_stars", "business_stars", "user_review_count", "price_range", "tip_count")
 
 
-class ModelInputs:
-    """The feature tables and stored matrices of a dataset, each built on first use."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.data = Dataset(spark, data_dir)
-
-    @cached_property
-    def features(self) -> FeatureTables:
-        """The features of all users and businesses."""
-        return FeatureTables.build(self.data)
-
-    @cached_property
-    def training(self) -> TrainingSet:
-        """The labelled training rows."""
-        return TrainingSet.of(_stored(self._training_matrix()))
-
-    @cached_property
-    def products(self) -> linear.Products:
-        """All that a linear model needs to know of the training rows."""
-        return linear.Products.about_means(self._training_matrix(), self.features.typical_values())
-
-    @cached_property
-    def holdout(self) -> DataFrame:
-        """The hold-out pairs with their features."""
-        return _stored(self.features.scoring_matrix(spread(self.data.holdout, "line_no")))
-
-    def saved_model(self, settings: BoostingSettings, path: str) -> RatingModel:
-        """Fit and save a model, and return it as a later run would load it."""
-        fit_in_stages(self.training, settings, path)
-        return load_model(self.data.spark, path)
-
-    def _training_matrix(self) -> DataFrame:
-        return self.features.training_matrix(spread(self.data.ratings, "line_no"))
-
-
 def train_model(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = QUICK,
+    output: str | None = None,
 ) -> DataFrame:
     """Fit and save the boosted model; give each training row's value under the reloaded model."""
     inputs = ModelInputs(spark, data_dir)
-    model = inputs.saved_model(settings, output or output_folder(spark, "model"))
+    model = _saved_model(inputs.training, settings, output or output_folder(spark, "model"))
     fitted = model.predict(inputs.training.rows, "fitted")
     return fitted.select("line_no", "stars", "fitted", F.lit(model.rounds).alias("rounds"))
 
@@ -96,7 +66,7 @@ def predict_ratings(
     if model_path:
         model = load_model(spark, model_path)
     else:
-        model = inputs.saved_model(settings, output_folder(spark, "model"))
+        model = _saved_model(inputs.training, settings, output_folder(spark, "model"))
     pairs = spread(inputs.data.holdout.drop("stars"), "line_no")
     scored = materialize(score_pairs(model, inputs.features, pairs))
     write_predictions(scored, output or output_folder(spark, "predictions"))
@@ -114,7 +84,10 @@ def model_accuracy_report(
 
 
 def resume_training(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = QUICK,
+    output: str | None = None,
 ) -> DataFrame:
     """Stop a fit halfway, finish it from the saved trees, and score the hold-out with both."""
     inputs = ModelInputs(spark, data_dir)
@@ -210,17 +183,31 @@ def feature_group_ablation(
     return FeatureStudy(inputs.training, inputs.holdout, settings).ablate(FEATURE_GROUPS)
 
 
+def encoding_comparison(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+) -> DataFrame:
+    """Whether a quirk of the default features costs accuracy: the hold-out error without each."""
+
+    def error(encoding: Encoding) -> float:
+        inputs = ModelInputs(spark, data_dir, encoding)
+        return fit(inputs.training, settings).rmse(inputs.holdout)
+
+    errors = dict(zip(VARIANTS, run_concurrently(spark, error, VARIANTS.values()), strict=True))
+    rows = [(name, rmse, rmse - errors["default"]) for name, rmse in errors.items()]
+    return local_table(spark, rows, "encoding string, rmse double, rmse_change double")
+
+
 def forward_selection_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 45 features with a linear model, to shortlist them for the boosted search."""
     inputs = ModelInputs(spark, data_dir)
     holdout = inputs.features.scoring_matrix(inputs.data.holdout)
-    return linear.select_forward(inputs.products, holdout)
+    return linear.select_forward(inputs.products(), holdout)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hold-out pairs by ridge regression on the 45 features, to show what trees add."""
     inputs = ModelInputs(spark, data_dir)
-    model = linear.fit_ridge(inputs.products)
+    model = linear.fit_ridge(inputs.products())
     scored = model.predict(inputs.features.scoring_matrix(inputs.data.holdout))
     return scored.select("line_no", "stars", "prediction")
 
@@ -246,17 +233,22 @@ def latent_factor_predictions(
 
 
 def recommend_local_businesses(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = QUICK,
+    output: str | None = None,
 ) -> DataFrame:
-    """Store each user's ten most promising open businesses in their city that they have not rated."""
+    """Store each user's ten best open businesses in their city, leaving out rated ones."""
     inputs = ModelInputs(spark, data_dir)
     model = fit(inputs.training, settings)
     picks = recommend_local(model, inputs.features, inputs.data.ratings, inputs.data.businesses)
     return store(picks, output or output_folder(spark, "recommendations"))
 
 
-def _stored(matrix: DataFrame) -> DataFrame:
-    return materialize(matrix.select("line_no", "stars", *MODEL_FEATURES))
+def _saved_model(training: TrainingSet, settings: BoostingSettings, path: str) -> RatingModel:
+    """Fit and save a model, and return it as a later run would load it."""
+    fit_in_stages(training, settings, path)
+    return load_model(training.rows.sparkSession, path)
 
 
 def _write_report(spark: SparkSession, output: str | None, label: str, report: dict) -> None:

@@ -77,11 +77,9 @@ class TrainingSet:
         """
         with self._lock:
             if self._vectors is None:
-                cores = self.rows.sparkSession.sparkContext.defaultParallelism
-                worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
-                tasks = max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
-                laid_out = self.rows.repartition(tasks, "line_no").sortWithinPartitions("line_no")
-                self._vectors = checkpoint(with_vector(laid_out, self.fills).select("stars", VECTOR))
+                even = self.rows.repartition(self._task_count(), "line_no")
+                ordered = with_vector(even.sortWithinPartitions("line_no"), self.fills)
+                self._vectors = checkpoint(ordered.select("stars", VECTOR))
             return self._vectors
 
     def using(self, features: Iterable[str]) -> TrainingSet:
@@ -96,6 +94,11 @@ class TrainingSet:
         """The error over labelled ``pairs`` of always predicting the mean training stars."""
         return measure_rmse(pairs.withColumn("prediction", F.lit(self.mean_stars)))
 
+    def _task_count(self) -> int:
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
+        return max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
+
 
 def with_label(pairs: DataFrame) -> DataFrame:
     """The pairs whose stars are a number that a model can learn from or be measured against."""

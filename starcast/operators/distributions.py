@@ -34,7 +34,8 @@ def profile(values: DataFrame) -> DataFrame:
     """Each feature's counts, and the range, mean and population spread of its non-null values."""
     value, weight = F.col("value"), F.col("weight")
     present = F.sum(F.when(value.isNotNull(), weight))
-    means = values.groupBy("feature").agg(F.try_divide(F.sum(weight * value), present).alias("mean"))
+    mean = F.try_divide(F.sum(weight * value), present)
+    means = values.groupBy("feature").agg(mean.alias("mean"))
     squared_distances = F.sum(weight * (value - F.col("mean")) ** 2)
     is_constant = F.min(value) == F.max(value)
     # The means are one row per feature, however large the data.

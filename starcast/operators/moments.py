@@ -50,7 +50,7 @@ def correlations(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
 
 
 def pair_moments(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
-    """For every ordered pair of columns: sums over the rows that have both, and whether each varies.
+    """For each ordered pair of columns, over the rows that have both: sums, and which vary.
 
     ``centres`` names the columns, each with a typical value. The sums are of the distances from
     it, which keeps them precise for a column that varies little around a large value.

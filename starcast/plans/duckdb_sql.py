@@ -49,7 +49,8 @@ def _json_records(file_name: str, key: str, fields: dict[str, str]) -> str:
                 WHEN json_type(doc, '{key}') IS DISTINCT FROM 'VARCHAR' OR (doc ->> '{key}') = ''
                 THEN 'missing_key' {mistyped} ELSE 'ok' END AS status,
            {values}
-    FROM (SELECT *, try_cast(line_text AS JSON) AS doc {_FILLED_LINES} AND file_name = '{file_name}')
+    FROM (SELECT *, try_cast(line_text AS JSON) AS doc
+          {_FILLED_LINES} AND file_name = '{file_name}')
     """
 
 
@@ -81,12 +82,14 @@ _PHOTOS = _json_records("photo.json", "business_id", {})
 
 USER_JSON_SCAN = f"SELECT line_no, status, {_USER_COLUMNS} FROM ({_USERS})"
 
-BUSINESS_JSON_SCAN = f"SELECT line_no, status, {_BUSINESS_VALUES}, {_MAP_SIZES} FROM ({_BUSINESSES})"
+BUSINESS_JSON_SCAN = f"""
+SELECT line_no, status, {_BUSINESS_VALUES}, {_MAP_SIZES} FROM ({_BUSINESSES})
+"""
 
 ACTIVITY_JSON_SCAN = f"""
 SELECT line_no, file_name, status, business_id,
-       if(status = 'ok' AND file_name = 'checkin.json', coalesce(cardinality(time), 0), NULL)::BIGINT
-           AS checkin_slots
+       if(status = 'ok' AND file_name = 'checkin.json',
+          coalesce(cardinality(time), 0), NULL)::BIGINT AS checkin_slots
 FROM (({_CHECKINS}) UNION ALL BY NAME ({_TIPS}) UNION ALL BY NAME ({_PHOTOS}))
 """
 
@@ -130,7 +133,8 @@ DELIVERY_VALIDATION = f"""
 SELECT delivery_id, file_name, count(*) AS total_lines,
        count(*) FILTER (status IS NULL) AS skipped_lines, {_STATUS_COUNTS},
        if(file_name IN ('tip.json', 'photo.json'), NULL,
-          ok_lines - count(DISTINCT [user_id, business_id]) FILTER (status = 'ok')) AS repeated_keys,
+          ok_lines - count(DISTINCT [user_id, business_id]) FILTER (status = 'ok'))
+           AS repeated_keys,
        skipped_lines + ok_lines = total_lines
            AND (file_name NOT IN ('user.json', 'business.json') OR repeated_keys = 0) AS passed
 FROM delivery_lines LEFT JOIN ({_ALL_RECORDS}) USING (line_no, delivery_id, file_name)

@@ -44,7 +44,7 @@ def ingest_json(lines: DataFrame, formats: Sequence[JsonFormat], folder: str) ->
 
 
 def ingest_ratings(lines: DataFrame, folder: str) -> Ingested:
-    """Write the training ratings and hold-out pairs to ``folder``, and bad lines to a quarantine."""
+    """Write training ratings and hold-out pairs to ``folder``, and bad lines to a quarantine."""
     columns = dict.fromkeys([csv_lines.TRAINING_FILE, csv_lines.HOLDOUT_FILE], csv_lines.COLUMNS)
     return _write(csv_lines.check_delivered_ratings(lines), columns, folder)
 

@@ -44,7 +44,8 @@ def training_export(spark: SparkSession, data_dir: str, output: str | None = Non
     """Export the training matrix as CSV, each label on the same line as its 45 features."""
     data = Dataset(spark, data_dir)
     path = output or output_folder(spark, "training_export")
-    sinks.write_csv(FeatureTables.build(data).training_matrix(spread(data.ratings, "line_no")), path)
+    matrix = FeatureTables.build(data).training_matrix(spread(data.ratings, "line_no"))
+    sinks.write_csv(matrix, path)
     return sinks.read_training_export(spark, path, MODEL_FEATURES)
 
 
@@ -61,7 +62,8 @@ def predictions_sink(
 
 def user_json_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the delivered user lines into a typed table and set the bad ones aside."""
-    lines, folder = Dataset(spark, data_dir).delivery_lines, output or output_folder(spark, "users")
+    lines = Dataset(spark, data_dir).delivery_lines
+    folder = output or output_folder(spark, "users")
     return ingest.ingest_json(lines, [json_lines.USERS], folder).outcomes().drop("file_name")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starcast.models.boosting import fit
-from starcast.models.queries import ModelInputs
+from starcast.models.inputs import ModelInputs
 from starcast.models.settings import BoostingSettings
 from starcast.sources.dataset import Dataset
 from tests import edge_cases

@@ -47,7 +47,7 @@ BUSINESSES = [
     business(
         "b4",
         city="Birch",
-        categories="Pizza,\tRestaurants, Cafés ",
+        categories="Pizza,\tRestaurants,\xa0Cafés\u2003",
         attributes={"WiFi": "u'free'", "HasTV": None, "GoodForKids": "TRUE", "Alcohol": None},
         hours=week("7:0-21:0", "8:0-22:0"),
     ),
@@ -70,7 +70,9 @@ BUSINESSES = [
         "b8",
         categories="bars,,bars",
         attributes={"RestaurantsPriceRange2": "NaN"},
-        hours=week("9:0-", "10:30", "20:0-26:0", "-17:5", "8:60-9:0-10:0", "0:0-24:0", "1:2:3-24:01"),
+        hours=week(
+            "9:0-", "10:30", "20:0-26:0", "-17:5", "8:60-9:0-10:0", "0:0-24:0", "1:2:3-24:01"
+        ),
     ),
 ]
 

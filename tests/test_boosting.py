@@ -61,7 +61,8 @@ def test_importance_is_the_share_of_the_error_removed(additive):
 
 def test_missing_values_are_filled_from_the_training_rows_alone(spark):
     rows = [(1, 1.0, 1.0), (2, 2.0, 3.0), (3, 3.0, math.nan), (4, None, 99.0), (5, math.nan, 99.0)]
-    training = TrainingSet.of(local_table(spark, rows, "line_no long, stars double, x double"), ["x"])
+    table = local_table(spark, rows, "line_no long, stars double, x double")
+    training = TrainingSet.of(table, ["x"])
     assert (training.row_count, training.mean_stars, training.fills) == (3, 2.0, {"x": 2.0})
     assert training.where(F.col("line_no") > 1).fills == {"x": 3.0}
     with pytest.raises(ValueError, match="no ratings"):
@@ -102,7 +103,8 @@ def test_a_resumed_fit_keeps_the_saved_trees_and_adds_only_the_rest(spark, addit
 
 def test_a_model_of_other_rows_or_settings_is_not_continued(spark, additive, tmp_path):
     path = str(tmp_path)
-    doubled = TrainingSet.of(additive.rows.withColumn("stars", 2 * F.col("stars")), additive.features)
+    other_rows = additive.rows.withColumn("stars", 2 * F.col("stars"))
+    doubled = TrainingSet.of(other_rows, additive.features)
     fits = [(additive, STUMPS), (doubled, STUMPS), (doubled, replace(STUMPS, max_depth=2))]
     uids = [fit_in_stages(*fitted, path).stages[0].trees.uid for fitted in fits]
     assert len(set(uids)) == 3

@@ -25,8 +25,8 @@ def evaluate(spark, function, values, kind="string"):
     [
         (text.plain_decimal, {"4": 4, "4.0": 4, "-.5": -0.5, "+4.": 4, "007": 7}),
         (text.plain_decimal, dict.fromkeys([" 4", "4\n", "1e3", "NaN", "4d", "٤", ".", "", None])),
-        (text.strip_space, {"\t a  b \n": "a  b", " ": "", "é": "é", None: None}),
-        (text.is_blank, {"": True, " \t ": True, " x ": False}),
+        (text.strip_space, {"\t a  b\xa0\n": "a  b", "\u2003": "", "é": "é", None: None}),
+        (text.is_blank, {"": True, " \t\xa0": True, " x ": False}),
         (hours.clock_decimal, {"8:30": 8.3, "8:5": 8.5, " 08:00 ": 8, "9": 9, "26:0": 26}),
         (hours.clock_decimal, dict.fromkeys(["9am", "1:2:3", "", None])),
         (hours.clock_hours, {"8:30": 8.5, " 08:6 ": 8.1, "0:0": 0, "24:00": 24}),

@@ -23,7 +23,8 @@ def dimension(spark):
 
 
 def largest_task_share(rows):
-    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()) / ROWS
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    return max(task["count"] for task in tasks) / ROWS
 
 
 def test_a_small_dimension_is_broadcast(facts, dimension):

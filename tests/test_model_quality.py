@@ -53,7 +53,7 @@ def test_a_saved_model_scores_every_pair(spark, medium_dir, model_path, report,
     warm = run_sql(f"{known} USING (business_id)", medium_dir)["line_no"].to_pylist()
     assert {row.line_no for row in scored.collect() if not row.cold} == set(warm)
     written = sorted(read_predictions(spark, str(tmp_path)).collect())
-    assert [row.prediction for row in written] == [row.prediction for row in sorted(scored.collect())]
+    assert [row[-1] for row in written] == [row[-1] for row in sorted(scored.collect())]
 
 
 def test_a_resumed_fit_is_as_good_as_an_uninterrupted_one(spark, medium_dir, report, check):

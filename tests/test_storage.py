@@ -68,7 +68,7 @@ def test_changes_are_folded_in_before_they_pile_up(spark, counters, monkeypatch)
     for _ in range(4):
         counters.update(counts(spark, a=1))
     assert by_key(counters.read(), "key") == {"a": 4}
-    obsolete = sorted(Path(folder).name.rpartition("-")[0] for folder in counters.obsolete_folders())
+    obsolete = sorted(Path(path).name.rpartition("-")[0] for path in counters.obsolete_folders())
     assert obsolete == [f"00000000{version}-changes" for version in range(3)]
 
 
