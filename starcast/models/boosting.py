@@ -6,7 +6,7 @@ got wrong. That is what lets a long fit be saved as it goes and continued after
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.settings import PRODUCTION, BoostingSettings
 from starcast.models.training_set import VECTOR, TrainingSet, measure_rmse, with_label, with_vector
+from starcast.storage.workspace import checkpoint
 
 # A fitted predictor and the weight of its prediction in a sum.
 Term = tuple[Transformer, float]
@@ -23,7 +24,7 @@ Term = tuple[Transformer, float]
 # MLlib's trees after the first learn the gradient of the squared error: twice the residual.
 _GRADIENT_SCALE = 2
 
-_TARGET, _TERM = "_target", "_term"
+_TERM = "_term"
 
 
 @dataclass(frozen=True)
@@ -85,18 +86,25 @@ class RatingModel:
             errors.extend(stage.trees.evaluateEachIteration(residuals, "squared"))
         return errors
 
-    def extended(self, training: TrainingSet, rounds: int) -> RatingModel:
-        """This model with a further stage of ``rounds`` trees."""
-        residuals = _residuals(training.vectors(), _terms(self.stages))
-        trees = self._learner(training.row_count, rounds).fit(residuals)
-        stage = Stage(trees, self.settings.learning_rate if self.stages else 1.0)
-        return replace(self, stages=(*self.stages, stage))
+    def grow(self, training: TrainingSet, stage_sizes: Iterable[int]) -> Iterator[RatingModel]:
+        """Add a stage for each number of trees in ``stage_sizes``, yielding the model after each.
+
+        The residuals are carried from stage to stage, so each tree is applied to the rows once.
+        """
+        model, residuals, unapplied = self, training.vectors(), _terms(self.stages)
+        for rounds in stage_sizes:
+            if unapplied:
+                residuals = checkpoint(_residuals(residuals, unapplied))
+            trees = model._learner(training.row_count, rounds).fit(residuals)
+            stage = Stage(trees, self.settings.learning_rate if model.stages else 1.0)
+            model, unapplied = replace(model, stages=(*model.stages, stage)), stage.terms()
+            yield model
 
     def _learner(self, row_count: int, rounds: int) -> GBTRegressor:
         settings = self.settings
         return GBTRegressor(
             featuresCol=VECTOR,
-            labelCol=_TARGET,
+            labelCol="stars",
             predictionCol=_TERM,
             maxIter=rounds,
             maxDepth=settings.max_depth,
@@ -113,7 +121,7 @@ class RatingModel:
 
 def fit(training: TrainingSet, settings: BoostingSettings = PRODUCTION) -> RatingModel:
     """Fit all rounds in one go. See ``model_store.fit_in_stages`` for a fit that can be resumed."""
-    return RatingModel.untrained(training, settings).extended(training, settings.rounds)
+    return next(RatingModel.untrained(training, settings).grow(training, [settings.rounds]))
 
 
 def _terms(stages: Sequence[Stage]) -> list[Term]:
@@ -129,5 +137,6 @@ def _with_sum(vectors: DataFrame, terms: list[Term], output: str) -> DataFrame:
 
 
 def _residuals(vectors: DataFrame, terms: list[Term]) -> DataFrame:
-    residual = (F.col("stars") - F.col("_so_far")).alias(_TARGET)
+    """The vectors, with ``stars`` reduced to the part that ``terms`` leave unexplained."""
+    residual = (F.col("stars") - F.col("_so_far")).alias("stars")
     return _with_sum(vectors, terms, "_so_far").select(VECTOR, residual)

@@ -92,8 +92,9 @@ def fit_in_stages(
         model = RatingModel.untrained(training, settings)
 
     goal = settings.rounds if stop_after is None else min(stop_after, settings.rounds)
-    while model.rounds < goal:
-        model = model.extended(training, min(stage_rounds, goal - model.rounds))
+    sizes = [min(stage_rounds, goal - done) for done in range(model.rounds, goal, stage_rounds)]
+    for grown in model.grow(training, sizes):
+        model = grown
         save_model(spark, model, path)
         logger.info("saved %d of %d rounds to %s", model.rounds, settings.rounds, path)
     return model

@@ -37,10 +37,10 @@ def test_a_tree_applies_the_learning_rates_share_of_its_correction(additive, rat
 
 
 def test_the_first_tree_of_a_later_stage_is_shrunk_too(additive):
-    staged = RatingModel.untrained(additive, STUMPS).extended(additive, 1).extended(additive, 1)
-    whole = fit(additive, STUMPS)
+    *_, staged = RatingModel.untrained(additive, STUMPS).grow(additive, [1, 1, 1])
+    whole = fit(additive, replace(STUMPS, rounds=3))
     assert predictions(staged, additive.rows) == pytest.approx(predictions(whole, additive.rows))
-    assert staged.mse_by_round(additive.rows) == pytest.approx([0.25, 0.45**2])
+    assert staged.mse_by_round(additive.rows) == pytest.approx([0.25, 0.45**2, 0.405**2])
 
 
 @pytest.mark.parametrize(("least_gain", "step"), [(9.9, 0.1), (10.1, 0.0)])
