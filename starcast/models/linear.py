@@ -14,9 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starcast.features.matrix import FeatureTables
 from starcast.functions.ratings import NEUTRAL_STARS
 from starcast.functions.values import number_sql
 from starcast.models.training_set import with_label
+from starcast.operators.joins import lookup
 from starcast.operators.moments import pair_moments
 from starcast.operators.tables import local_table
 
@@ -98,13 +100,25 @@ class LinearModel:
     means: dict[str, float]
     weights: dict[str, float]
 
-    def predict(self, matrix: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the unclipped prediction. A missing feature moves it neither way."""
-        terms = (
+    def predict(self, features: FeatureTables, pairs: DataFrame) -> DataFrame:
+        """Add the unclipped ``prediction``. A missing feature or profile moves it neither way.
+
+        Each profile is reduced to its part of the sum first, so the joins carry one number each.
+        """
+        parts = {
+            "user_id": self._part(features.users, "user_id", "user_part"),
+            "business_id": self._part(features.businesses, "business_id", "business_part"),
+        }
+        prediction = self.means[LABEL] + F.zeroifnull("user_part") + F.zeroifnull("business_part")
+        return lookup(pairs, parts).select(*pairs.columns, prediction.alias("prediction"))
+
+    def _part(self, profiles: DataFrame, key: str, output: str) -> DataFrame:
+        terms = [
             f"zeroifnull({number_sql(name)} - {self.means[name]!r}D) * {weight!r}D"
             for name, weight in self.weights.items()
-        )
-        return matrix.withColumn(output, F.expr(" + ".join([f"{self.means[LABEL]!r}D", *terms])))
+            if name in profiles.columns
+        ]
+        return profiles.select(key, F.expr(" + ".join(["0D", *terms])).alias(output))
 
 
 def fit_ridge(training: Products, penalty: float = 2.0) -> LinearModel:

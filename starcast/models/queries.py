@@ -208,7 +208,7 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hold-out pairs by ridge regression on the 45 features, to show what trees add."""
     inputs = ModelInputs(spark, data_dir)
     model = linear.fit_ridge(inputs.products())
-    scored = model.predict(inputs.features.scoring_matrix(inputs.data.holdout))
+    scored = model.predict(inputs.features, inputs.data.holdout)
     return scored.select("line_no", "stars", "prediction")
 
 

@@ -51,11 +51,11 @@ class TrainingSet:
         """The rows of ``matrix`` that have stars. It is read often, so pass a stored table."""
         rows = with_label(matrix)
         # Single precision hides the rounding noise that parallel sums leave in filled features.
-        content = ", ".join(f"float(`{name}`)" for name in ("stars", *features))
+        content = ", ".join(f"`{name}`" for name in ("stars", *features))
         row_count, mean_stars, fingerprint, *means = rows.selectExpr(
             "count(*)",
             "avg(stars)",
-            f"bit_xor(xxhash64(line_no, {content}))",
+            f"bit_xor(xxhash64(line_no, CAST(array({content}) AS array<float>)))",
             *(f"zeroifnull(avg({number_sql(name)}))" for name in features),
         ).first()
         if not row_count:

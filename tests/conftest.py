@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from starcast.cli.session import RECOMMENDED_SETTINGS
 from starcast.models.boosting import fit
 from starcast.models.inputs import ModelInputs
 from starcast.models.settings import BoostingSettings
@@ -19,6 +20,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("starcast-tests")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")

@@ -1,6 +1,7 @@
 """Fitting, saving and resuming the boosted model, on rows whose answer is known."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import pytest
@@ -81,6 +82,19 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_partitioned(small, small_mode
     assert predictions(again, small.holdout) == predictions(small_model, small.holdout)
 
 
+def test_a_fit_is_the_same_when_its_cached_blocks_keep_getting_lost(spark, small):
+    settings = BoostingSettings(rounds=4, row_share=0.7)
+    undisturbed, losses = fit(small.training, settings), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(fit, small.training, settings)
+        while wait([running], timeout=0.05).not_done:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist()
+                losses += 1
+    assert losses
+    assert predictions(running.result(), small.holdout) == predictions(undisturbed, small.holdout)
+
+
 def test_a_saved_model_predicts_the_same_and_names_its_caveats(spark, small, small_model, tmp_path):
     save_model(spark, small_model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
