@@ -225,9 +225,8 @@ def latent_factor_predictions(
 ) -> DataFrame:
     """Learn and save offsets and taste vectors from ratings alone, and score the hold-out pairs."""
     data = Dataset(spark, data_dir)
-    graph = collaborative.RatingGraph.of(data.ratings)
     path = output or output_folder(spark, "factors")
-    collaborative.fit_factors(graph, collaborative.fit_offsets(graph)).save(path)
+    collaborative.fit_factors(collaborative.RatingGraph.of(data.ratings)).save(path)
     scored = collaborative.CollaborativeModel.load(spark, path).predict(data.holdout)
     return scored.select("line_no", "stars", "rated_sides", "prediction")
 
