@@ -55,10 +55,11 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
     A file passes if no line is rejected and, for profiles, no key is repeated.
     """
     name = F.col("file_name")
+    formats = [kind.essentials() for kind in json_lines.ALL_FORMATS]
     checked = stack(
         rows.select(*_FILE, "status", "user_id", "business_id")
         for rows in (
-            json_lines.check_json_lines(lines, json_lines.ALL_FORMATS),
+            json_lines.check_json_lines(lines, formats),
             csv_lines.check_delivered_ratings(lines),
         )
     )

@@ -1,5 +1,7 @@
 """Every query with one exact answer gives the same as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starcast.catalog import all_queries
@@ -16,23 +18,28 @@ STATEMENTS = {
     for name in QUERIES
     if hasattr(module, name.upper())
 }
+# The awkward rows are joined without broadcasts, as large tables would be.
+BROADCAST_LIMITS = {"medium_dir": "10MB", "edge_dir": "-1", "empty_dir": "10MB"}
 
-each_query = pytest.mark.parametrize("name", STATEMENTS)
-
-
-@each_query
-def test_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), STATEMENTS[name], medium_dir)
 
-
-@each_query
-def test_awkward_rows_with_shuffled_joins(spark, edge_dir, no_broadcast, name):
-    result = QUERIES[name](spark, edge_dir)
-    assert_matches_sql(result, STATEMENTS[name], edge_dir)
+def compare(session, name, data_dir):
+    result = QUERIES[name](session, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
 
 
-@each_query
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(spark, request):
+    """The selected comparisons on one dataset. Each is mostly waiting, so they run side by side."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMITS[request.param])
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, session, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_the_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
