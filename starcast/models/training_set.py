@@ -77,9 +77,9 @@ class TrainingSet:
         """
         with self._lock:
             if self._vectors is None:
-                even = self.rows.repartition(self._task_count(), "line_no")
-                ordered = with_vector(even.sortWithinPartitions("line_no"), self.fills)
-                self._vectors = checkpoint(ordered.select("stars", VECTOR))
+                rows = with_vector(self.rows, self.fills).select("line_no", "stars", VECTOR)
+                even = rows.repartition(self._task_count(), "line_no")
+                self._vectors = checkpoint(even.sortWithinPartitions("line_no").drop("line_no"))
             return self._vectors
 
     def using(self, features: Iterable[str]) -> TrainingSet:
