@@ -16,6 +16,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -51,16 +57,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, over an earlier one if there is any."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, over an earlier one if there is any."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(content, indent=2) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, over an earlier one if there is any."""
+    write_bytes(spark, path, f"{json.dumps(content, indent=2)}\n".encode())
+
+
 def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Write a new JSON file so that readers see all of it or nothing."""
     draft = child(folder, f"_draft-{uuid.uuid4().hex}")

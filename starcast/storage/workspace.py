@@ -35,6 +35,11 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_folder(spark), "starcast", f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which goes away when the application ends."""
+    return files.make_scratch_folder(spark, files.child(shared_folder(spark), "starcast"))
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of an earlier one, and return that table."""
     files.require_replaceable(rows.sparkSession, path, "parquet")
@@ -48,9 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, outlives lost executors, and tells the planner the
     true size of the result.
     """
-    spark = rows.sparkSession
-    scratch = files.make_scratch_folder(spark, files.child(shared_folder(spark), "starcast"))
-    return store(rows, files.child(scratch, "rows"))
+    return store(rows, files.child(scratch_folder(rows.sparkSession), "rows"))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
