@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,33 +39,31 @@ def prefix_scan(
     rows: DataFrame,
     position: str,
     sums: Mapping[str, str],
-    maxima: Mapping[str, str],
-    per: str,
+    maxima: Mapping[str, str] | None = None,
+    per: Sequence[str] = (),
     stretch: int = 4096,
 ) -> DataFrame:
     """Add sums and maxima over all rows with the same ``per`` and a smaller ``position``.
 
-    ``position`` counts from 0. The mappings go from new columns to columns of integers that are
-    not negative; a first row gets 0. Rows are scanned in stretches, and a second scan over one
-    total per stretch carries the results on, so no task sees all rows of a long sequence.
+    The mappings go from new columns to columns of integers that are not negative; a first row
+    gets 0. Rows are scanned in stretches of positions, and a second scan over one total per
+    stretch carries the results on, so no task sees all rows of a long sequence.
     """
-    totals: dict[str, tuple[Callable[[str], Column], str]] = {
-        **{name: (F.sum, source) for name, source in sums.items()},
-        **{name: (F.max, source) for name, source in maxima.items()},
-    }
+    maxima = maxima or {}
+    sources = {**sums, **maxima}
+    keys = [*per, "_stretch"]
 
-    def before(total: Column, order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(total.over(earlier), F.lit(0))
+    def total(name: str, column: str) -> Column:
+        return F.sum(column) if name in sums else F.max(column)
+
+    def before(value: Column, order: str, within: Sequence[str]) -> Column:
+        ordered = Window.partitionBy(*within).orderBy(order)
+        return F.coalesce(value.over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     cut = rows.withColumn("_stretch", F.floor(F.col(position) / stretch))
-    by_stretch = cut.groupBy(per, "_stretch").agg(
-        *(total(source).alias(name) for name, (total, source) in totals.items())
-    )
-    carried = by_stretch.withColumns(
-        {name: before(total(name), "_stretch", per) for name, (total, _) in totals.items()}
-    )
-    own = {n: before(total(of), position, per, "_stretch") for n, (total, of) in totals.items()}
+    totals = cut.groupBy(keys).agg(*(total(name, of).alias(name) for name, of in sources.items()))
+    carried = totals.withColumns({n: before(total(n, n), "_stretch", per) for n in sources})
+    own = {name: before(total(name, of), position, keys) for name, of in sources.items()}
     results = {name: F.col(name) + own[name] for name in sums}
     results |= {name: F.greatest(name, own[name]) for name in maxima}
-    return cut.join(carried, [per, "_stretch"]).withColumns(results).drop("_stretch")
+    return cut.join(carried, keys).withColumns(results).drop("_stretch")

@@ -44,11 +44,10 @@ class Units:
         counts = np.column_stack([fitting, lengths - fitting]).ravel()
         return np.repeat(np.tile([True, False], len(lengths)), counts)
 
-    def stretches(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-        """The bytes of the units from each start up to, but without, each end."""
-        data = self.data.tobytes()
-        edges = zip(self.bounds[starts].tolist(), self.bounds[ends].tolist(), strict=True)
-        return (data[start:end] for start, end in edges)
+    def stretches(self, starts: np.ndarray, ends: np.ndarray, trim: int = 0) -> Iterator[bytes]:
+        """The bytes of the units from each start to before each end, less the last ``trim``."""
+        cuts = map(slice, self.bounds[starts].tolist(), (self.bounds[ends] - trim).tolist())
+        return map(self.data.tobytes().__getitem__, cuts)
 
     def to_arrow(self) -> pa.Array:
         """All units as a binary column."""
