@@ -1,14 +1,45 @@
-"""Ready-made reports: each applies one operator to the whole corpus in a folder."""
+"""Ready-made reports: each applies one operator to the whole corpus in a folder.
+
+They return checksums in place of texts and ids, so that runs can be compared at little cost.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm import bpe
 from starcast.llm.corpus import Corpus, whole_text
 from starcast.llm.decontamination import benchmark_overlaps
 from starcast.llm.quality import Ballot
 from starcast.llm.sharding import shard_documents
+from starcast.llm.simhash import near_duplicate_groups
+from starcast.llm.substring_dedup import repeated_words
+from starcast.llm.suffix_dedup import repeated_bytes
+from starcast.llm.token_files import read_token_files, write_token_files
+from starcast.llm.tokenizing import DocumentEncoder, tokenizer_file
+from starcast.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+from starcast.storage.workspace import scratch_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
+def token_id_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 1,
+) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum."""
+    folder = output or scratch_folder(spark)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    encoder = DocumentEncoder(spark, tokenizer, end_id, by_word=True)
+    write_token_files(Corpus(spark, data_dir).documents, folder, encoder)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +49,58 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "quality")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels.
+
+    ``predicted`` applies the same threshold to all, and ``flagged`` that of the language.
+    """
+    corpus = Corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return flag_toxic(corpus.documents, corpus.labels.where(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies under 400-byte strings that occur elsewhere too."""
+    return repeated_bytes(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies under runs of 20 words that the corpus has had before."""
+    return repeated_words(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        "n_words",
+        (F.col("n_words") - F.size("kept")).alias("n_removed"),
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again."""
+    vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    ids = F.col("ids")
+    return bpe.encode(Corpus(spark, data_dir).documents, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) -> DataFrame:
     """Each document's shard and slot, in shards of nearly equal bytes."""
     checksum = F.crc32(whole_text().cast("binary"))
@@ -37,3 +120,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, and where."""
     corpus = Corpus(spark, data_dir)
     return benchmark_overlaps(corpus.documents, corpus.benchmark)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group of near duplicates."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    groups = near_duplicate_groups(Corpus(spark, data_dir).documents)
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
