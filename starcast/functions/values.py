@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it.
+
+    Without this, a lambda that mentions an outer expression computes it again for each element.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def flag(condition: Column) -> Column:
     """1.0 where ``condition`` holds, 0.0 where it is false or null."""
     return F.when(condition, 1.0).otherwise(0.0)
