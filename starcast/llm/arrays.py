@@ -85,3 +85,9 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column whose rows are the stretches of ``values`` between ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def concat_lists(table: pa.ListArray, sequences: pa.ListArray) -> pa.ListArray:
+    """For each sequence of row numbers, those rows of ``table`` joined into one list."""
+    rows = table.take(sequences.flatten())
+    return lists(rows.offsets.take(offsets_of(sequences.value_lengths().to_numpy())), rows.values)

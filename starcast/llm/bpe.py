@@ -25,9 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import let
 from starcast.llm.arrays import lists, offsets_of
 from starcast.llm.corpus import texts
-from starcast.llm.expressions import concat_bytes, let, literal
+from starcast.llm.expressions import concat_bytes, literal
 from starcast.llm.tasks import Batches, Columns, by_text_size, map_partitions
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.

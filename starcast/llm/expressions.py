@@ -3,23 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcast.functions.values import let
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it.
-
-    Without this, a lambda that mentions an outer expression computes it again for each element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def literal(values: list, array_type: str) -> Column:
     """A large constant array as one node of the plan; ``lit`` would make a node per element."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), array_type)

@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import let
 from starcast.llm.corpus import texts, without
-from starcast.llm.expressions import WORD, let, shingles, words
+from starcast.llm.expressions import WORD, shingles, words
 from starcast.llm.label_model import ABSTAIN, AGAINST, FOR, LabelModel
 from starcast.llm.steps import settle
 from starcast.operators.tables import local_table

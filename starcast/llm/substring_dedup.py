@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import let
 from starcast.llm.arrays import codes, expand, rolling_hashes
 from starcast.llm.corpus import rewrite
-from starcast.llm.expressions import let, words
+from starcast.llm.expressions import words
 from starcast.llm.repeats import GROUP_LIMIT, Method, gaps, repeated_spans, with_spans
 from starcast.llm.units import Units, split_words, word_hashes
 

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import let
 from starcast.llm.arrays import rolling_hashes
 from starcast.llm.corpus import rewrite
 from starcast.llm.deep_shallow import sort_suffixes
-from starcast.llm.expressions import concat_bytes, let
+from starcast.llm.expressions import concat_bytes
 from starcast.llm.repeats import GROUP_LIMIT, Method, gaps, repeated_spans, with_spans
 from starcast.llm.units import Units, split_bytes
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.binary_files import open_to_read
-from starcast.llm.steps import prefix_scan, settle
+from starcast.llm.steps import settle
 from starcast.llm.tasks import Batches, Columns, map_partitions
+from starcast.operators.scans import prefix_scan
 from starcast.storage.sizing import shuffle_width
 
 BLOCK_TOKENS = 2 * 1024 * 1024

@@ -29,9 +29,10 @@ from starcast.llm.arrays import bounded_slices, lists, offsets_of
 from starcast.llm.binary_files import open_to_read, open_to_write
 from starcast.llm.corpus import texts
 from starcast.llm.elias_fano import EliasFano
-from starcast.llm.steps import prefix_scan, settle
+from starcast.llm.steps import settle
 from starcast.llm.tasks import Batches, Columns, map_partitions
 from starcast.llm.tokenizing import DocumentEncoder
+from starcast.operators.scans import prefix_scan
 from starcast.storage import files
 from starcast.storage.sizing import shuffle_width
 

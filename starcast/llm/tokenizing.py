@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -14,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starcast.llm.arrays import lists
+from starcast.llm.arrays import concat_lists, lists
 from starcast.llm.tasks import Batches, by_text_size
+from starcast.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Each Python worker remembers the ids of the first words it meets, up to this much memory.
 _MEMO_BYTES = 48 * 1024 * 1024
-# Looking words up costs a pass over the memo, so it pays to take much text at a time.
 _WORDWISE_BATCH_BYTES = 8 * 1024 * 1024
 _TEXTS_PER_CALL = 2000
 _PROBE_TEXT = "It's 42,  isn't\tit?\n\nÉté (x) "
@@ -90,8 +91,7 @@ class _LoadedTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], self._IDS)
+        self._known = WordMemo(_MEMO_BYTES), pa.array([], self._IDS)
 
     @property
     def largest_id(self) -> int:
@@ -107,15 +107,12 @@ class _LoadedTokenizer:
 
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, split.flatten()]).dictionary_encode()
-        words = numbered.dictionary
-        ids = pa.concat_arrays([self._known_ids, self.encode(words[known:])])
-        sizes = pc.binary_length(words).to_numpy() + 4 * ids.value_lengths().to_numpy() + 8
-        affordable = int(np.searchsorted(sizes.cumsum(), _MEMO_BYTES))
-        self._known_words, self._known_ids = words[:affordable], ids[:affordable]
-        in_order = ids.take(numbered.indices[known:])
-        return lists(in_order.offsets.take(split.offsets), in_order.values)
+        # Works on a copy, so that a task that is cancelled here leaves words and ids in step.
+        memo, known_ids = copy(self._known[0]), self._known[1]
+        numbers, new_words = memo.number(split.flatten())
+        ids = pa.concat_arrays([known_ids, self.encode(new_words)])
+        self._known = memo, ids[: len(memo)]
+        return concat_lists(ids, lists(split.offsets, numbers))
 
 
 @lru_cache(maxsize=1)
