@@ -8,6 +8,7 @@ without a ``doc_id`` are left out, and repeated rows of one document stay or go
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.llm import bpe
 from starcast.llm.corpus import Corpus
@@ -41,9 +42,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``. A null text has no ids."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS)))
-    return encoded.selectExpr("doc_id", "ids", "CAST(size(ids) AS long) AS n_tokens")
+    """Each document's token ``ids``, and a checksum of what they decode to. Null has no ids."""
+    vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS))
+    return bpe.encode(docs, vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "decoded_sha256": F.sha2(bpe.decode(F.col("ids"), vocabulary), 256),
+        }
+    )
 
 
 STAGES = [
