@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -47,6 +49,18 @@ def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
 
 
+def starts_with(spark: SparkSession, path: str, beginning: bytes) -> bool:
+    """Whether there is a plain file at ``path`` that begins with these bytes."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        return False
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(beginning))) == beginning
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _locate(spark, path)
@@ -76,9 +90,46 @@ def publish_json(spark: SparkSession, folder: str, name: str, content: Any) -> N
     """Write a new JSON file so that readers see all of it or nothing."""
     draft = child(folder, f"_draft-{uuid.uuid4().hex}")
     write_json(spark, draft, content)
-    system, location = _locate(spark, draft)
-    if not system.rename(location, _locate(spark, child(folder, name))[1]):
-        raise OSError(f"could not create {child(folder, name)}")
+    publish(spark, draft, child(folder, name))
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must still be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not create {path}")
+
+
+def replace_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a finished file at ``path``. Readers see either all of it or the file it replaces."""
+    system, target = _locate(spark, path)
+    source = _locate(spark, draft)[1]
+    if system.getUri().getScheme() == "file":
+        # Leaves no checksum file beside it, which any later edit would make wrong.
+        system = system.getRawFileSystem()
+    if not system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(source, target, overwrite)
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free path from which things can be renamed to ``path``. What is left there is cleared.
+
+    It lies in a new folder whose name hides it from Spark's readers.
+    """
+    system, location = _locate(spark, path)
+    parent = system.makeQualified(location).getParent().toString()
+    folder = child(parent, f"_draft-{uuid.uuid4().hex}")
+    own = _locate(spark, folder)[1]
+    system.mkdirs(own)
+    try:
+        yield child(folder, "draft")
+    finally:
+        system.delete(own, True)
 
 
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.tables import local_table
-from starcast.storage import keyed_table, workspace
+from starcast.storage import files, keyed_table, workspace
+from starcast.storage.journal import Journal
 from starcast.storage.keyed_table import KeyedTable
 from tests.support import by_key, physical_plan
 
@@ -56,8 +57,7 @@ def test_compacting_keeps_the_rows_and_the_version(spark, counters):
 
 def test_an_unfinished_write_is_ignored_and_then_redone(spark, counters):
     counters.replace(counts(spark, a=1))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    counts(spark, a=50).write.options(**unmarked).parquet(f"{counters.path}/000000001-changes-0")
+    counts(spark, a=50).write.parquet(f"{counters.path}/000000001-changes-0")
     assert by_key(counters.read(), "key") == {"a": 1}
     counters.update(counts(spark, a=5))
     assert by_key(counters.read(), "key") == {"a": 6}
@@ -72,6 +72,21 @@ def test_changes_are_folded_in_before_they_pile_up(spark, counters, monkeypatch)
     assert obsolete == [f"00000000{version}-changes" for version in range(3)]
 
 
+def test_updating_and_reading_never_list_the_history(spark, counters, monkeypatch):
+    monkeypatch.delattr(files, "list_names")
+    for _ in range(3):
+        counters.update(counts(spark, a=1))
+    assert by_key(counters.read(), "key") == {"a": 3}
+
+
+def test_a_journal_gives_its_newest_record(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() is None
+    for number in range(19):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_few_changes_do_not_shuffle_a_large_table(spark, counters, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "20000")
     counters.replace(spark.range(50_000).selectExpr("concat('k', id) AS key", "id AS n"))
