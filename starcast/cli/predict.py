@@ -51,11 +51,11 @@ def _parser() -> ArgumentParser:
     add = parser.add_argument
     add("input_folder", help="holds user, business, checkin, tip and photo.json, and the ratings")
     add("pairs_file", help="CSV with user_id, business_id and, for an accuracy report, stars")
-    add("output", help="folder for the predictions CSV; an earlier output is replaced")
+    add("output", help="folder for the predictions, or their file; an earlier output is replaced")
     add("--artifacts", help="folder for the model, features and report; default OUTPUT.artifacts")
     add("--training-file", default=TRAINING_FILE, help="the ratings CSV; default %(default)s")
     add("--score-only", action="store_true", help="input_folder is an earlier run's artifacts")
-    add("--single-file", action="store_true", help="write one CSV file and not several parts")
+    add("--single-file", action="store_true", help="make output one plain CSV file")
     add("--nudge", type=float, default=0.0, help="move predictions this far towards whole stars")
     add_options(parser, "model settings", PRODUCTION)
     add_options(parser, "feature encoding", DEFAULT_ENCODING)

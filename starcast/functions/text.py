@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_DECIMAL = rf"\A{_DIGITS}\z"
+_SCIENTIFIC = rf"\A{_DIGITS}(?:[eE][+-]?[0-9]++)?\z"
 # The look-behind keeps the search linear on long inner runs of white space.
 _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _BLANK = r"(?U)\A\s*+\z"
@@ -19,6 +21,11 @@ def plain_decimal(text: Column) -> Column:
     return F.regexp_extract(text, _PLAIN_DECIMAL, 0).try_cast("double")
 
 
+def scientific(text: Column) -> Column:
+    """Like :func:`plain_decimal`, but with the exponent that programs write for extreme values."""
+    return F.regexp_extract(text, _SCIENTIFIC, 0).try_cast("double")
+
+
 def strip_space(text: Column) -> Column:
     """``text`` without Unicode white space at either end; ``trim`` would leave tabs."""
     return F.regexp_replace(text, _OUTER_SPACE, "")
