@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.features.columns import FEATURE_GROUPS
 from starcast.functions.values import entry_count
-from starcast.operators.tables import latest_per_key, stack
+from starcast.operators.tables import latest_per_key, named, stack
 
 # How the keys of a check-in map, such as "Fri-18", name the days.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -37,23 +37,24 @@ def latest_checkins(checkins: DataFrame) -> DataFrame:
 
 def post_counts(tips: DataFrame, photos: DataFrame) -> DataFrame:
     """Tips and photos per business, known or not. The inputs may be tables or streams."""
-    return _posts(tips, photos).groupBy("business_id").agg(*_post_totals())
+    return _posts(tips, photos).groupBy("business_id").agg(*named(_post_totals()))
 
 
 def activity_totals(checkins: DataFrame, tips: DataFrame, photos: DataFrame) -> DataFrame:
     """Check-in slots, tips and photos per business, known or not, in a single shuffle."""
     line = F.col("line_no").alias("checkin_line_no")
     slots = _with_business(checkins).select("business_id", line, slot_count())
-    return stack([slots, _posts(tips, photos)]).groupBy("business_id").agg(*activity_aggregates())
+    by_business = stack([slots, _posts(tips, photos)]).groupBy("business_id")
+    return by_business.agg(*named(activity_aggregates()))
 
 
-def activity_aggregates() -> list[Column]:
+def activity_aggregates() -> dict[str, Column]:
     """The aggregates behind :func:`activity_totals`. They also combine totals with totals."""
-    return [
-        F.max("checkin_line_no").alias("checkin_line_no"),
-        F.max_by("checkin_slots", "checkin_line_no").alias("checkin_slots"),
-        *_post_totals(),
-    ]
+    return {
+        "checkin_line_no": F.max("checkin_line_no"),
+        "checkin_slots": F.max_by("checkin_slots", "checkin_line_no"),
+        **_post_totals(),
+    }
 
 
 def with_activity(businesses: DataFrame, totals: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ def _posts(tips: DataFrame, photos: DataFrame) -> DataFrame:
     )
 
 
-def _post_totals() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("tip_count", "photo_count")]
+def _post_totals() -> dict[str, Column]:
+    return {name: F.sum(F.coalesce(name, F.lit(0))) for name in ("tip_count", "photo_count")}
 
 
 def _with_business(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starcast.features import activity, attributes, categories, hours, profiles
 from starcast.features.columns import BUSINESS_FEATURES
 from starcast.features.encoding import DEFAULT_ENCODING, Encoding
 from starcast.sources.dataset import SiteTables
+from starcast.storage.workspace import materialize
 
 
 def own_values(businesses: DataFrame, encoding: Encoding, *carried: str) -> DataFrame:
@@ -31,13 +32,20 @@ def own_values(businesses: DataFrame, encoding: Encoding, *carried: str) -> Data
     )
 
 
-def with_shared_values(own: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add the filled hours and the category flags. ``own`` must hold all businesses."""
-    return categories.with_category_flags(hours.with_filled_hours(own, encoding), encoding)
+def with_shared_values(
+    own: DataFrame, encoding: Encoding, basis: DataFrame | None = None
+) -> DataFrame:
+    """Add the filled hours and the category flags.
+
+    The fills and top categories are those of ``basis``, by default ``own`` itself. It is read four
+    times, so pass a stored table.
+    """
+    filled = hours.with_filled_hours(own, encoding, basis)
+    return categories.with_category_flags(filled, encoding, basis=basis)
 
 
 def business_features(tables: SiteTables, encoding: Encoding = DEFAULT_ENCODING) -> DataFrame:
-    """One row per business with its 39 features."""
-    described = with_shared_values(own_values(tables.businesses, encoding), encoding)
+    """One row per business with its 39 features. Each record is parsed once."""
+    described = with_shared_values(materialize(own_values(tables.businesses, encoding)), encoding)
     totals = activity.activity_totals(tables.checkins, tables.tips, tables.photos)
     return activity.with_activity(described, totals).select("business_id", *BUSINESS_FEATURES)

@@ -32,11 +32,18 @@ def top_categories(businesses: DataFrame, count: int = CATEGORY_COUNT) -> DataFr
 
 
 def with_category_flags(
-    businesses: DataFrame, encoding: Encoding = DEFAULT_ENCODING, count: int = CATEGORY_COUNT
+    businesses: DataFrame,
+    encoding: Encoding = DEFAULT_ENCODING,
+    count: int = CATEGORY_COUNT,
+    basis: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``category_1`` and so on: whether the business lists the top category of that rank."""
+    """Add ``category_1`` and so on: whether the business lists the top category of that rank.
+
+    The ranks are those among the businesses in ``basis``, by default among these.
+    """
+    basis = businesses if basis is None else basis
     split = tokens if encoding.trim_categories else pieces
-    top = _vocabulary(businesses, count).select("entries.category").scalar()
+    top = _vocabulary(basis, count).select("entries.category").scalar()
     flags = {
         f"category_{pos + 1}": F.when(F.array_contains("_own", F.get("_top", pos)), 1).otherwise(0)
         for pos in range(count)

@@ -65,16 +65,20 @@ def with_own_hours(businesses: DataFrame, encoding: Encoding = DEFAULT_ENCODING)
     )
 
 
-def with_filled_hours(own: DataFrame, encoding: Encoding = DEFAULT_ENCODING) -> DataFrame:
+def with_filled_hours(
+    own: DataFrame, encoding: Encoding = DEFAULT_ENCODING, basis: DataFrame | None = None
+) -> DataFrame:
     """Add ``opening_time``, ``closing_time`` and ``days_open``: own figures, else overall ones.
 
-    ``own`` has the columns of :func:`with_own_hours` for all businesses.
+    ``own`` has the columns of :func:`with_own_hours` for all businesses. The overall figures
+    come from ``basis`` instead, if that is given.
     """
+    basis = own if basis is None else basis
     return own.withColumns(
         {
-            "opening_time": F.coalesce("opening_mean", _opening_fill(own, encoding)),
-            "closing_time": F.coalesce("usual_closing", _closing_fill(own)),
-            "days_open": F.coalesce("days_listed", own.agg(F.avg("days_listed")).scalar()),
+            "opening_time": F.coalesce("opening_mean", _opening_fill(basis, encoding)),
+            "closing_time": F.coalesce("usual_closing", _closing_fill(basis)),
+            "days_open": F.coalesce("days_listed", basis.agg(F.avg("days_listed")).scalar()),
         }
     )
 

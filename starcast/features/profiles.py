@@ -9,10 +9,10 @@ from starcast.features.columns import FEATURE_GROUPS
 from starcast.functions.values import filled_sql
 
 
-def user_features(users: DataFrame) -> DataFrame:
-    """Each user's key and the eight profile values that the model uses."""
+def user_features(users: DataFrame, *carried: str) -> DataFrame:
+    """Each user's key, the ``carried`` columns and the eight profile values that the model uses."""
     renamed = users.withColumnRenamed("review_count", "user_review_count")
-    return renamed.select("user_id", *FEATURE_GROUPS["user"])
+    return renamed.select("user_id", *carried, *FEATURE_GROUPS["user"])
 
 
 def standing_columns() -> list[Column]:

@@ -24,6 +24,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key as its name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def with_null_row(rows: DataFrame) -> DataFrame:
     """``rows`` and a row of nulls, so that a report by column lists them all for an empty table."""
     return rows.union(rows.sparkSession.sql(f"SELECT {', '.join(['NULL'] * len(rows.columns))}"))
@@ -34,7 +39,7 @@ def report_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column]]) -> DataF
 
     Unlike a grouping, this gives every line of a report even when no input row feeds it.
     """
-    structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]
+    structs = [F.struct(*named(line)) for line in lines]
     return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
 
 
