@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         ("checkins", _checkins, ["inbox"]),
         ("user-stats", _user_stats, ["inbox", "data_dir"]),
         ("errors", _errors, ["inbox", "model", "features"]),
-        ("score", _score, ["inbox", "model", "features", "data_dir"]),
+        ("score", _score, ["inbox", "model", "features"]),
     ):
         command = commands.add_parser(name, help=start.__doc__, description=start.__doc__)
         command.set_defaults(start=start)
@@ -90,5 +90,4 @@ def _score(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Score each arriving pair once with a saved model."""
     pairs = read_stream(spark, given.inbox, schemas.RATINGS)
     features = FeatureTables.read(spark, given.features)
-    past = Dataset(spark, given.data_dir).ratings
-    return scoring.follow_pairs(pairs, given.model, features, past, given.output, given.interval)
+    return scoring.follow_pairs(pairs, given.model, features, given.output, given.interval)

@@ -12,7 +12,7 @@ from starcast.features.columns import MODEL_FEATURES
 from starcast.features.encoding import DEFAULT_ENCODING, Encoding
 from starcast.features.profiles import user_features
 from starcast.operators.distributions import weighted_values
-from starcast.operators.joins import JoinKind, KeySkew, lookup
+from starcast.operators.joins import JoinKind, lookup
 from starcast.operators.moments import column_means
 from starcast.operators.tables import stack
 from starcast.sources.dataset import SiteTables
@@ -37,19 +37,23 @@ class FeatureTables:
         cls, tables: SiteTables, folder: str, encoding: Encoding = DEFAULT_ENCODING
     ) -> FeatureTables:
         """Derive both tables and keep them in ``folder``, in place of earlier ones."""
-        return cls(
-            store(user_features(tables.users), files.child(folder, "users")),
-            store(business_features(tables, encoding), files.child(folder, "businesses")),
-        )
+        return cls(user_features(tables.users), business_features(tables, encoding)).save(folder)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FeatureTables:
-        """The tables that :meth:`write` left in ``folder``."""
+        """The tables that :meth:`save` left in ``folder``."""
         return cls(*(spark.read.parquet(files.child(folder, n)) for n in ("users", "businesses")))
 
-    def attach(self, pairs: DataFrame, how: JoinKind, skew: KeySkew | None = None) -> DataFrame:
+    def save(self, folder: str) -> FeatureTables:
+        """Keep both tables in ``folder``, in place of earlier ones, and read them from there."""
+        return FeatureTables(
+            store(self.users, files.child(folder, "users")),
+            store(self.businesses, files.child(folder, "businesses")),
+        )
+
+    def attach(self, pairs: DataFrame, how: JoinKind) -> DataFrame:
         """``pairs`` with all columns of both tables."""
-        return lookup(pairs, self._sides, how, skew=skew)
+        return lookup(pairs, self._sides, how)
 
     def training_matrix(self, ratings: DataFrame) -> DataFrame:
         """The ratings whose user and business both have a profile, with the 45 features."""
@@ -86,5 +90,9 @@ class FeatureTables:
         return weighted_values(weighted, [n for n in MODEL_FEATURES if n in profiles.columns])
 
     def _matrix(self, pairs: DataFrame, how: JoinKind) -> DataFrame:
-        as_doubles = [f"CAST({name} AS DOUBLE) AS {name}" for name in MODEL_FEATURES]
-        return self.attach(pairs, how).selectExpr(*pairs.columns, *as_doubles)
+        return as_matrix(self.attach(pairs, how), *pairs.columns)
+
+
+def as_matrix(described: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns, followed by the model's features in order and as doubles."""
+    return described.selectExpr(*carried, *(f"CAST({n} AS DOUBLE) AS {n}" for n in MODEL_FEATURES))

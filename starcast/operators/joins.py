@@ -15,8 +15,8 @@ from starcast.storage.sizing import fits_broadcast, shuffle_width
 Keys = tuple[str, ...]
 JoinKind = Literal["inner", "left"]
 
-# A hot key is cut into slices of a quarter of a task's fair share, which hashing then evens out.
-_SLICES_PER_TASK = 4
+# A hot key is cut into slices of an eighth of a task's fair share, which hashing then evens out.
+_SLICES_PER_TASK = 8
 # Bounds the list of hot keys, which is collected and broadcast, to about a megabyte.
 _MAX_SLICES = 100_000
 # Key frequencies are estimated from enough rows to see this many in each slice.
@@ -41,7 +41,7 @@ class KeySkew:
         return self._measured[keys]
 
     def _measure(self, keys: Keys) -> dict[int, int]:
-        if self._rows.isStreaming or fits_broadcast(self._rows):
+        if fits_broadcast(self._rows):
             return {}
         if self._row_count is None:
             self._row_count = max(self._rows.count(), 1)
@@ -72,13 +72,13 @@ def lookup(
     shuffled, with the rows of each hot key salted over as many tasks as they need.
 
     Args:
-        facts: The rows to extend, batch or streaming.
+        facts: The rows to extend.
         dimensions: Tables by their key column or columns. Put the widest last, so that its
             columns go through no further shuffle.
         how: Whether facts without a match stay ("left") or go ("inner"). Null never matches.
         row_id: Columns that tell the facts of one key apart. The salt derives from them, so a
             task that is run again sends every row where it went the first time.
-        skew: A measurement to reuse, for facts that are joined often or arrive as a stream.
+        skew: A measurement to reuse, for facts that are joined often.
     """
     skew = skew or KeySkew(facts)
     joined = facts
