@@ -1,25 +1,21 @@
 """The rating model: gradient-boosted regression trees, fitted across the cluster by MLlib.
 
 A model is a sum of stages. Each stage is one MLlib ensemble, fitted to what the stages before it
-got wrong. That is what lets a long fit be saved as it goes and continued after a stop.
+got wrong. That is what lets a long fit be saved as it goes and continued after a stop. Every fit
+is cut into the same stages, saved or not, so stopping and resuming give the very same model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.settings import PRODUCTION, BoostingSettings
 from starcast.models.training_set import VECTOR, TrainingSet, measure_rmse, with_label, with_vector
-from starcast.storage.workspace import checkpoint
-
-# A fitted predictor and the weight of its prediction in a sum.
-Term = tuple[Transformer, float]
 
 # MLlib's trees after the first learn the gradient of the squared error: twice the residual.
 _GRADIENT_SCALE = 2
@@ -27,30 +23,6 @@ _GRADIENT_SCALE = 2
 _TERM = "_term"
 
 
-@dataclass(frozen=True)
-class Stage:
-    """One MLlib ensemble, of whose first tree only ``first_tree_weight`` is applied.
-
-    MLlib applies the first tree in full, whatever the learning rate. On the ratings themselves
-    that is a quick start. On residuals it would be a long step into noise, so a later stage takes
-    the excess back.
-    """
-
-    trees: GBTRegressionModel
-    first_tree_weight: float
-
-    def terms(self) -> list[Term]:
-        """The weighted predictions that add up to the stage's."""
-        return [(self.trees, 1.0), *self.correction()]
-
-    def correction(self) -> list[Term]:
-        """What to add to the ensemble's own prediction."""
-        if self.first_tree_weight == 1:
-            return []
-        first = self.trees.trees[0].setFeaturesCol(VECTOR).setPredictionCol(_TERM)
-        return [(first, self.first_tree_weight - 1)]
-
-
 @dataclass(frozen=True)
 class RatingModel:
     """A fitted or partly fitted model. ``fills`` and ``fingerprint`` are its training set's."""
@@ -58,7 +30,7 @@ class RatingModel:
     settings: BoostingSettings
     fills: dict[str, float]
     fingerprint: int
-    stages: tuple[Stage, ...] = ()
+    stages: tuple[GBTRegressionModel, ...] = ()
 
     @classmethod
     def untrained(cls, training: TrainingSet, settings: BoostingSettings) -> RatingModel:
@@ -68,11 +40,11 @@ class RatingModel:
     @property
     def rounds(self) -> int:
         """The number of trees fitted so far."""
-        return sum(stage.trees.getNumTrees for stage in self.stages)
+        return sum(stage.getNumTrees for stage in self.stages)
 
     def predict(self, matrix: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to a table or stream that has the model's features."""
-        return _with_sum(with_vector(matrix, self.fills), _terms(self.stages), output).drop(VECTOR)
+        return _with_sum(with_vector(matrix, self.fills), self.stages, output).drop(VECTOR)
 
     def rmse(self, matrix: DataFrame) -> float:
         """The root mean squared error over the labelled rows of ``matrix``."""
@@ -82,22 +54,21 @@ class RatingModel:
         """The mean squared error of the first tree, the first two, and so on; a pass per stage."""
         vectors, errors = with_vector(with_label(matrix), self.fills), []
         for count, stage in enumerate(self.stages):
-            residuals = _residuals(vectors, [*_terms(self.stages[:count]), *stage.correction()])
-            errors.extend(stage.trees.evaluateEachIteration(residuals, "squared"))
+            residuals = _residuals(vectors, self.stages[:count])
+            errors.extend(stage.evaluateEachIteration(residuals, "squared"))
         return errors
 
-    def grow(self, training: TrainingSet, stage_sizes: Iterable[int]) -> Iterator[RatingModel]:
-        """Add a stage for each number of trees in ``stage_sizes``, yielding the model after each.
+    def grow(self, training: TrainingSet, rounds: int) -> Iterator[RatingModel]:
+        """Add stages until there are ``rounds`` trees, yielding the model after each.
 
-        The residuals are carried from stage to stage, so each tree is applied to the rows once.
+        Residuals are derived from the one stored copy of the rows. Applying the earlier trees
+        again costs a few percent of a stage, and saves storing the rows anew for each.
         """
-        model, residuals, unapplied = self, training.vectors(), _terms(self.stages)
-        for rounds in stage_sizes:
-            if unapplied:
-                residuals = checkpoint(_residuals(residuals, unapplied))
-            trees = model._learner(training.row_count, rounds).fit(residuals)
-            stage = Stage(trees, self.settings.learning_rate if model.stages else 1.0)
-            model, unapplied = replace(model, stages=(*model.stages, stage)), stage.terms()
+        model, length = self, self.settings.stage_rounds
+        while (done := model.rounds) < rounds:
+            learner = model._learner(training.row_count, min(length - done % length, rounds - done))
+            stage = learner.fit(_residuals(training.vectors(), model.stages))
+            model = replace(model, stages=(*model.stages, stage))
             yield model
 
     def _learner(self, row_count: int, rounds: int) -> GBTRegressor:
@@ -120,23 +91,19 @@ class RatingModel:
 
 
 def fit(training: TrainingSet, settings: BoostingSettings = PRODUCTION) -> RatingModel:
-    """Fit all rounds in one go. See ``model_store.fit_in_stages`` for a fit that can be resumed."""
-    return next(RatingModel.untrained(training, settings).grow(training, [settings.rounds]))
-
-
-def _terms(stages: Sequence[Stage]) -> list[Term]:
-    return [term for stage in stages for term in stage.terms()]
+    """The model that ``model_store.fit_in_stages`` gives, without saving it on the way."""
+    *_, model = RatingModel.untrained(training, settings).grow(training, settings.rounds)
+    return model
 
 
-def _with_sum(vectors: DataFrame, terms: list[Term], output: str) -> DataFrame:
+def _with_sum(vectors: DataFrame, stages: Sequence[GBTRegressionModel], output: str) -> DataFrame:
     rows = vectors.withColumn(output, F.lit(0.0))
-    for predictor, weight in terms:
-        total = F.col(output) + weight * F.col(_TERM)
-        rows = predictor.transform(rows).withColumn(output, total).drop(_TERM)
+    for stage in stages:
+        rows = stage.transform(rows).withColumn(output, F.col(output) + F.col(_TERM)).drop(_TERM)
     return rows
 
 
-def _residuals(vectors: DataFrame, terms: list[Term]) -> DataFrame:
-    """The vectors, with ``stars`` reduced to the part that ``terms`` leave unexplained."""
+def _residuals(vectors: DataFrame, stages: Sequence[GBTRegressionModel]) -> DataFrame:
+    """The vectors, with ``stars`` reduced to the part that ``stages`` leave unexplained."""
     residual = (F.col("stars") - F.col("_so_far")).alias("stars")
-    return _with_sum(vectors, terms, "_so_far").select(VECTOR, residual)
+    return _with_sum(vectors, stages, "_so_far").select(VECTOR, residual)

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
-from starcast.models.boosting import RatingModel, Stage
+from starcast.models.boosting import RatingModel
 from starcast.models.settings import BoostingSettings
 from starcast.models.training_set import TrainingSet
 from starcast.operators.concurrency import run_concurrently
@@ -22,9 +22,6 @@ from starcast.storage import files
 
 logger = logging.getLogger(__name__)
 
-# A stop loses at most this many trees.
-STAGE_ROUNDS = 100
-
 _MANIFEST_PREFIX = "manifest-"
 
 
@@ -32,7 +29,7 @@ def save_model(spark: SparkSession, model: RatingModel, path: str) -> None:
     """Make ``model`` the one in ``path``. Stages that are already there are not written again."""
     previous = read_manifest(spark, path)
     saved = {entry["uid"]: entry for entry in previous["stages"]} if previous else {}
-    stages = [saved.get(stage.trees.uid) or _save_stage(stage, path) for stage in model.stages]
+    stages = [saved.get(stage.uid) or _save_stage(stage, path) for stage in model.stages]
     number = previous["number"] + 1 if previous else 0
     manifest = {
         "number": number,
@@ -51,18 +48,20 @@ def load_model(spark: SparkSession, path: str) -> RatingModel:
     if manifest is None:
         raise FileNotFoundError(f"no model has been saved to {path}")
 
-    def load_stage(entry: dict[str, Any]) -> Stage:
-        trees = GBTRegressionModel.load(files.child(path, entry["folder"]))
-        return Stage(trees, entry["first_tree_weight"])
-
+    folders = stage_folders(manifest, path)
     return RatingModel(
         settings=BoostingSettings(**manifest["settings"]),
         fills={feature["name"]: feature["if_missing"] for feature in manifest["features"]},
         fingerprint=manifest["training_fingerprint"],
-        stages=tuple(run_concurrently(spark, load_stage, manifest["stages"])),
+        stages=tuple(run_concurrently(spark, GBTRegressionModel.load, folders)),
     )
 
 
+def stage_folders(manifest: dict[str, Any], path: str) -> list[str]:
+    """Where MLlib keeps each stage of the model in ``path``."""
+    return [files.child(path, entry["folder"]) for entry in manifest["stages"]]
+
+
 def read_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The saved model's settings, caveats, features and stages; None if there is no model."""
     names = [name for name in files.list_names(spark, path) if name.startswith(_MANIFEST_PREFIX)]
@@ -74,7 +73,6 @@ def fit_in_stages(
     settings: BoostingSettings,
     path: str,
     *,
-    stage_rounds: int = STAGE_ROUNDS,
     stop_after: int | None = None,
 ) -> RatingModel:
     """Fit a model and save it to ``path`` after every stage.
@@ -92,18 +90,17 @@ def fit_in_stages(
         model = RatingModel.untrained(training, settings)
 
     goal = settings.rounds if stop_after is None else min(stop_after, settings.rounds)
-    sizes = [min(stage_rounds, goal - done) for done in range(model.rounds, goal, stage_rounds)]
-    for grown in model.grow(training, sizes):
+    for grown in model.grow(training, goal):
         model = grown
         save_model(spark, model, path)
         logger.info("saved %d of %d rounds to %s", model.rounds, settings.rounds, path)
     return model
 
 
-def _save_stage(stage: Stage, path: str) -> dict[str, Any]:
+def _save_stage(stage: GBTRegressionModel, path: str) -> dict[str, Any]:
     folder = f"trees-{uuid.uuid4().hex}"
-    stage.trees.save(files.child(path, folder))
-    return {"uid": stage.trees.uid, "folder": folder, "first_tree_weight": stage.first_tree_weight}
+    stage.save(files.child(path, folder))
+    return {"uid": stage.uid, "folder": folder}
 
 
 def _is_same_fit(

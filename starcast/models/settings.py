@@ -28,6 +28,7 @@ class BoostingSettings:
         l2_penalty: The penalty on the squared leaf values.
         seed: Fixes the random choices of rows, features and split points.
         max_bins: The most intervals that a feature's range is cut into.
+        stage_rounds: The trees in a stage. A fit is saved after each, so a stop loses no more.
     """
 
     rounds: int = 800
@@ -41,9 +42,10 @@ class BoostingSettings:
     l2_penalty: float = 2.0
     seed: int = 1
     max_bins: int = 64
+    stage_rounds: int = 100
 
     def __post_init__(self) -> None:
-        for name in ("rounds", "max_depth", "min_leaf_rows"):
+        for name in ("rounds", "max_depth", "min_leaf_rows", "stage_rounds"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         for name in ("learning_rate", "row_share", "feature_share"):
@@ -59,11 +61,14 @@ class BoostingSettings:
 
     def approximated(self) -> dict[str, str]:
         """The settings that take effect a little differently, and how."""
-        notes = {"learning_rate": "the very first tree is applied in full"}
+        notes = {"learning_rate": "the first tree of each stage is applied in full"}
         if self.feature_share < 1:
             notes["feature_share"] = "features are drawn for each split, not for each tree"
         if self.min_split_gain:
-            notes["min_split_gain"] = "exact at the root, lower in proportion for smaller nodes"
+            notes["min_split_gain"] = (
+                "four times as strict in the first tree of each stage; in the others exact at "
+                "the root, and lower in proportion for smaller nodes"
+            )
         return notes
 
     def effective(self) -> BoostingSettings:
@@ -86,8 +91,6 @@ SETTINGS_SCHEMA = ", ".join(
 )
 
 PRODUCTION = BoostingSettings()
-# For reports and trial runs: the production settings with few trees.
-QUICK = replace(PRODUCTION, rounds=20)
 
 # The full tuning grid, of 11,664 points.
 WIDE_GRID: Grid = {

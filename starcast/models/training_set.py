@@ -22,9 +22,10 @@ VECTOR = "_features"
 # Features whose absence says something. A value outside their range lets a tree split on it.
 MISSING_MARKERS = {"price_range_raw": -1.0}
 
-# MLlib runs a job for each level of each tree. With fewer rows than the first figure a task is
-# mostly overhead; with more than the second, its cached block outgrows a core's memory.
-_MIN_ROWS_PER_TASK = 16_000
+# MLlib runs a job for each level of each tree, and every task adds to the cost of a job. So both
+# the tasks and their rows grow with the square root of the rows, from one task of this many.
+_ROWS_FOR_ONE_TASK = 5_000
+# With more rows than this, a task's cached block outgrows a core's memory.
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -78,8 +79,10 @@ class TrainingSet:
         with self._lock:
             if self._vectors is None:
                 rows = with_vector(self.rows, self.fills).select("line_no", "stars", VECTOR)
-                even = rows.repartition(self._task_count(), "line_no")
-                self._vectors = checkpoint(even.sortWithinPartitions("line_no").drop("line_no"))
+                even = rows.repartition(task_count(self.row_count), "line_no")
+                # Ratings from different sources may share a line number.
+                ordered = even.sortWithinPartitions("line_no", "stars", F.xxhash64(VECTOR))
+                self._vectors = checkpoint(ordered.drop("line_no"))
             return self._vectors
 
     def using(self, features: Iterable[str]) -> TrainingSet:
@@ -94,10 +97,11 @@ class TrainingSet:
         """The error over labelled ``pairs`` of always predicting the mean training stars."""
         return measure_rmse(pairs.withColumn("prediction", F.lit(self.mean_stars)))
 
-    def _task_count(self) -> int:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.row_count / _MIN_ROWS_PER_TASK))
-        return max(worthwhile, math.ceil(self.row_count / _MAX_ROWS_PER_TASK))
+
+def task_count(rows: int) -> int:
+    """The partitions of a fit. They steer MLlib's sampling, so the cluster must have no say."""
+    balanced = 2 ** max(round(math.log2(rows / _ROWS_FOR_ONE_TASK) / 2), 0)
+    return max(balanced, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def with_label(pairs: DataFrame) -> DataFrame:
@@ -105,10 +109,14 @@ def with_label(pairs: DataFrame) -> DataFrame:
     return pairs.where(is_finite(F.col("stars")))
 
 
+def feature_array(fills: Mapping[str, float]) -> Column:
+    """The features named in ``fills`` as one array, with the missing ones filled."""
+    return F.expr(f"array({', '.join(filled_sql(name, fill) for name, fill in fills.items())})")
+
+
 def with_vector(matrix: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Add the features named in ``fills`` as one dense vector, with the missing ones filled."""
-    values = ", ".join(filled_sql(name, fill) for name, fill in fills.items())
-    return matrix.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
+    """Add :func:`feature_array` as a dense vector."""
+    return matrix.withColumn(VECTOR, array_to_vector(feature_array(fills)))
 
 
 def measure_rmse(scored: DataFrame) -> float:

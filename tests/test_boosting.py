@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.models import diagnostics
-from starcast.models.boosting import RatingModel, fit
+from starcast.models.boosting import fit
+from starcast.models.explanations import explain
 from starcast.models.model_store import fit_in_stages, load_model, read_manifest, save_model
 from starcast.models.settings import BoostingSettings
-from starcast.models.training_set import TrainingSet
+from starcast.models.training_set import TrainingSet, task_count
 from starcast.operators.tables import local_table
 from tests.support import by_key
 
@@ -37,11 +38,35 @@ def test_a_tree_applies_the_learning_rates_share_of_its_correction(additive, rat
     assert fitted[2] - fitted[0] == pytest.approx(rate)
 
 
-def test_the_first_tree_of_a_later_stage_is_shrunk_too(additive):
-    *_, staged = RatingModel.untrained(additive, STUMPS).grow(additive, [1, 1, 1])
-    whole = fit(additive, replace(STUMPS, rounds=3))
-    assert predictions(staged, additive.rows) == pytest.approx(predictions(whole, additive.rows))
-    assert staged.mse_by_round(additive.rows) == pytest.approx([0.25, 0.45**2, 0.405**2])
+def test_a_fit_in_two_stages_loses_nothing_against_one_in_one(additive):
+    whole = fit(additive, replace(STUMPS, rounds=20))
+    staged = fit(additive, replace(STUMPS, rounds=20, stage_rounds=10))
+    assert staged.rmse(additive.rows) <= 1.03 * whole.rmse(additive.rows)
+    errors = staged.mse_by_round(additive.rows)
+    assert errors[:10] == pytest.approx(whole.mse_by_round(additive.rows)[:10])
+    assert errors[-1] == pytest.approx(staged.rmse(additive.rows) ** 2)
+
+
+def test_a_long_fit_is_the_same_saved_stopped_and_resumed(small, tmp_path):
+    settings, path = replace(STUMPS, rounds=104, row_share=0.8), str(tmp_path)
+    assert fit_in_stages(small.training, settings, path, stop_after=100).rounds == 100
+    resumed, whole = fit_in_stages(small.training, settings, path), fit(small.training, settings)
+    assert [stage.getNumTrees for stage in whole.stages] == [100, 4]
+    assert predictions(resumed, small.holdout) == predictions(whole, small.holdout)
+
+
+def test_the_rows_alone_decide_the_partitions_of_a_fit(small):
+    assert [task_count(rows) for rows in (1, 20_000, 600_000, 10**10)] == [1, 2, 8, 10_000]
+    assert small.training.vectors().rdd.getNumPartitions() == 1
+
+
+def test_each_feature_is_credited_with_its_own_splits(spark, additive, tmp_path):
+    settings = replace(STUMPS, rounds=3, stage_rounds=2)
+    fit_in_stages(additive, settings, str(tmp_path))
+    for row in explain(additive.rows, str(tmp_path)).collect():
+        parts = row.base_value, row.effect_a, row.effect_b, row.effect_void
+        assert parts == pytest.approx((2.5, 2 * row.a - 1, row.b - 0.5, 0))
+        assert sum(parts) == pytest.approx(row.prediction)
 
 
 @pytest.mark.parametrize(("least_gain", "step"), [(9.9, 0.1), (10.1, 0.0)])
@@ -104,14 +129,14 @@ def test_a_saved_model_predicts_the_same_and_names_its_caveats(spark, small, sma
 
 
 def test_a_resumed_fit_keeps_the_saved_trees_and_adds_only_the_rest(spark, additive, tmp_path):
-    settings, path = replace(STUMPS, rounds=5), str(tmp_path)
+    settings, path = replace(STUMPS, rounds=5, stage_rounds=2), str(tmp_path)
     stopped = fit_in_stages(additive, settings, path, stop_after=2)
-    finished = fit_in_stages(additive, settings, path, stage_rounds=2)
+    finished = fit_in_stages(additive, settings, path)
     once_more = fit_in_stages(additive, settings, path)
 
-    assert [stage.trees.getNumTrees for stage in finished.stages] == [2, 2, 1]
-    assert finished.stages[0].trees.uid == stopped.stages[0].trees.uid
-    assert [s.trees.uid for s in once_more.stages] == [s.trees.uid for s in finished.stages]
+    assert [stage.getNumTrees for stage in finished.stages] == [2, 2, 1]
+    assert finished.stages[0].uid == stopped.stages[0].uid
+    assert [s.uid for s in once_more.stages] == [s.uid for s in finished.stages]
     assert predictions(once_more, additive.rows) == predictions(finished, additive.rows)
 
 
@@ -120,6 +145,6 @@ def test_a_model_of_other_rows_or_settings_is_not_continued(spark, additive, tmp
     other_rows = additive.rows.withColumn("stars", 2 * F.col("stars"))
     doubled = TrainingSet.of(other_rows, additive.features)
     fits = [(additive, STUMPS), (doubled, STUMPS), (doubled, replace(STUMPS, max_depth=2))]
-    uids = [fit_in_stages(*fitted, path).stages[0].trees.uid for fitted in fits]
+    uids = [fit_in_stages(*fitted, path).stages[0].uid for fitted in fits]
     assert len(set(uids)) == 3
-    assert [stage.trees.uid for stage in load_model(spark, path).stages] == uids[-1:]
+    assert [stage.uid for stage in load_model(spark, path).stages] == uids[-1:]
