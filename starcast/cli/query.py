@@ -4,35 +4,39 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from starcast.catalog import all_queries
 from starcast.cli.options import add_options, read_options
 from starcast.cli.session import create_session
-from starcast.models.settings import QUICK
+from starcast.models.settings import PRODUCTION
 from starcast.storage.workspace import store
 
+# Options that go to the query's parameter of the same name.
+_QUERY_OPTIONS = ("output", "artifacts", "model_path", "parallelism")
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a query, and print the start of its result or save all of it."""
-    parser = _parser()
+
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> None:
+    """Run one of ``queries``, by default the rating ones, and print or save its result."""
+    queries = queries or all_queries()
+    parser = _parser(queries)
     arguments = parser.parse_args(argv)
-    query = all_queries()[arguments.name]
-    offered = {"settings": read_options(parser, arguments, QUICK), "output": arguments.output}
+    query = queries[arguments.name]
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name))}
     accepted = inspect.signature(query).parameters
-    if arguments.output and "output" not in accepted:
-        parser.error(f"{arguments.name} writes nothing by itself; use --result")
+    for name in given.keys() - accepted.keys():
+        parser.error(f"{arguments.name} does not take --{name.replace('_', '-')}")
+    if "settings" in accepted:
+        given["settings"] = read_options(parser, arguments, PRODUCTION)
 
-    options = {name: value for name, value in offered.items() if name in accepted}
-    result = query(create_session(f"starcast {arguments.name}"), arguments.data_dir, **options)
+    result = query(create_session(f"starcast {arguments.name}"), arguments.data_dir, **given)
     if arguments.result:
         store(result, arguments.result)
     else:
         result.show(truncate=False)
 
 
-def _parser() -> ArgumentParser:
-    queries = all_queries()
+def _parser(queries: Mapping[str, Callable]) -> ArgumentParser:
     summaries = (f"  {name}\n      {queries[name].__doc__.splitlines()[0]}" for name in queries)
     parser = ArgumentParser(
         prog="starcast-query",
@@ -43,8 +47,11 @@ def _parser() -> ArgumentParser:
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("data_dir", help="the folder of Parquet tables")
     parser.add_argument("--output", help="where a query that stores a table or model puts it")
+    parser.add_argument("--artifacts", help="where a job keeps its models and reports")
+    parser.add_argument("--model-path", help="use this saved model and fit none")
+    parser.add_argument("--parallelism", type=int, help="how many fits of a search run at once")
     parser.add_argument("--result", help="save the result here as Parquet and do not print it")
-    add_options(parser, "model settings", QUICK)
+    add_options(parser, "model settings", PRODUCTION)
     return parser
 
 

@@ -40,3 +40,23 @@ FROM (SELECT line_no, coalesce(user_offset, 0) AS user_offset,
       FROM holdout_pairs
       LEFT JOIN user_10 USING (user_id) LEFT JOIN business_10 USING (business_id))
 """
+
+SIMILAR_BUSINESSES = f"""
+WITH scores AS (
+    SELECT user_id, business_id, avg(stars) AS score FROM ({USABLE_RATINGS}) GROUP BY ALL),
+pairs AS (
+    SELECT own.business_id, other.business_id AS neighbour_id, count(*) AS common_raters,
+           corr(own.score, other.score) AS similarity
+    FROM scores AS own JOIN scores AS other USING (user_id)
+    WHERE own.business_id <> other.business_id
+    GROUP BY ALL
+    HAVING count(*) >= 5 AND min(own.score) < max(own.score)
+       AND min(other.score) < max(other.score))
+SELECT business_id,
+       CAST(row_number() OVER (
+           PARTITION BY business_id
+           ORDER BY round(similarity, 9) DESC, common_raters DESC, neighbour_id
+       ) AS INTEGER) AS neighbour_rank,
+       neighbour_id, common_raters, similarity
+FROM pairs WHERE round(similarity, 9) > 0 QUALIFY neighbour_rank <= 10
+"""

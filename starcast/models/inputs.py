@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.features.columns import MODEL_FEATURES
 from starcast.features.encoding import DEFAULT_ENCODING, Encoding
 from starcast.features.matrix import FeatureTables
+from starcast.models.boosting import RatingModel
 from starcast.models.linear import Products
+from starcast.models.model_store import fit_in_stages, load_model
+from starcast.models.settings import BoostingSettings
 from starcast.models.training_set import TrainingSet
 from starcast.sources.dataset import Dataset
 from starcast.storage.sizing import spread
-from starcast.storage.workspace import materialize
+from starcast.storage.workspace import materialize, output_folder
 
 
 class ModelInputs:
@@ -40,6 +43,12 @@ class ModelInputs:
             self._holdout = _stored(self.features.scoring_matrix(pairs))
         return self._holdout
 
+    def saved_model(self, settings: BoostingSettings, path: str | None = None) -> RatingModel:
+        """Fit and save a model, by default to a new folder, and load it as a later run would."""
+        path = path or output_folder(self.data.spark, "model")
+        fit_in_stages(self.training, settings, path)
+        return load_model(self.data.spark, path)
+
     def products(self) -> Products:
         """All that a linear model needs to know of the training rows, from one pass over them."""
         return Products.about_means(self._training_matrix(), self.features.typical_values())

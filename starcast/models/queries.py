@@ -1,32 +1,38 @@
 """Model queries over a folder of Parquet tables.
 
-Each query fits the models that it needs. ``settings`` defaults to a short fit; pass
-``settings.PRODUCTION`` for the full one. Whatever a query saves goes to ``output``, by default a
-new folder under ``spark.checkpoint.dir``.
+Each query fits the models that it needs with ``settings``, unless it takes a ``model_path`` and is
+given that of a saved model. ``parallelism`` is the number of fits that run at once, each of which
+caches its rows. Whatever a query saves goes to ``output``, by default a new folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.evaluation import metrics
-from starcast.features.columns import FEATURE_GROUPS
+from starcast.evaluation.ranking import concordance_by_user
+from starcast.features.columns import FEATURE_GROUPS, MODEL_FEATURES
 from starcast.features.encoding import VARIANTS, Encoding
 from starcast.features.rating_stats import usable_ratings
-from starcast.models import adaptive_search, collaborative, diagnostics, folds, linear
+from starcast.functions.ratings import NEUTRAL_STARS
+from starcast.functions.values import filled_sql
+from starcast.models import adaptive_search, blending, collaborative, diagnostics, folds, linear
 from starcast.models.boosting import RatingModel, fit
+from starcast.models.explanations import explain
 from starcast.models.grid_search import search_grid
 from starcast.models.inputs import ModelInputs
 from starcast.models.model_store import fit_in_stages, load_model
 from starcast.models.recommend import recommend_local
 from starcast.models.scoring import score_pairs
 from starcast.models.selection import FeatureStudy
-from starcast.models.settings import DEPTH_BY_RATE, QUICK, WIDE_GRID, BoostingSettings, Grid
-from starcast.models.training_set import TrainingSet
-from starcast.operators.concurrency import run_concurrently
+from starcast.models.settings import DEPTH_BY_RATE, PRODUCTION, WIDE_GRID, BoostingSettings, Grid
+from starcast.models.similarity import MIN_RATERS, nearest_businesses
+from starcast.operators.concurrency import DEFAULT_PARALLELISM, run_concurrently
 from starcast.operators.tables import local_table
 from starcast.sources.dataset import Dataset
 from starcast.sources.sinks import write_predictions
@@ -41,12 +47,12 @@ SHORTLIST = ("average_stars", "business_stars", "user_review_count", "price_rang
 def train_model(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
 ) -> DataFrame:
     """Fit and save the boosted model; give each training row's value under the reloaded model."""
     inputs = ModelInputs(spark, data_dir)
-    model = _saved_model(inputs.training, settings, output or output_folder(spark, "model"))
+    model = inputs.saved_model(settings, output)
     fitted = model.predict(inputs.training.rows, "fitted")
     return fitted.select("line_no", "stars", "fitted", F.lit(model.rounds).alias("rounds"))
 
@@ -54,7 +60,7 @@ def train_model(
 def predict_ratings(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
@@ -63,10 +69,7 @@ def predict_ratings(
     Without ``model_path``, a model is first trained with ``settings`` and saved.
     """
     inputs = ModelInputs(spark, data_dir)
-    if model_path:
-        model = load_model(spark, model_path)
-    else:
-        model = _saved_model(inputs.training, settings, output_folder(spark, "model"))
+    model = load_model(spark, model_path) if model_path else inputs.saved_model(settings)
     pairs = spread(inputs.data.holdout.drop("stars"), "line_no")
     scored = materialize(score_pairs(model, inputs.features, pairs))
     write_predictions(scored, output or output_folder(spark, "predictions"))
@@ -74,11 +77,14 @@ def predict_ratings(
 
 
 def model_accuracy_report(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The boosted model's hold-out RMSE and its five bands of absolute error."""
     inputs = ModelInputs(spark, data_dir)
-    model = fit(inputs.training, settings)
+    model = _model(inputs, settings, model_path)
     pairs = spread(inputs.data.holdout, "line_no")
     return metrics.accuracy_report(score_pairs(model, inputs.features, pairs))
 
@@ -86,7 +92,7 @@ def model_accuracy_report(
 def resume_training(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
 ) -> DataFrame:
     """Stop a fit halfway, finish it from the saved trees, and score the hold-out with both."""
@@ -99,19 +105,25 @@ def resume_training(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The 45 features, ranked by their share of the error that the boosted model removed."""
-    training = ModelInputs(spark, data_dir).training
-    return diagnostics.feature_importance(fit(training, settings), training)
+    inputs = ModelInputs(spark, data_dir)
+    return diagnostics.feature_importance(_model(inputs, settings, model_path), inputs.training)
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Training and hold-out error after every tree, for choosing how many to fit."""
     inputs = ModelInputs(spark, data_dir)
-    model = fit(inputs.training, settings)
+    model = _model(inputs, settings, model_path)
     return diagnostics.learning_curve(model, inputs.training, inputs.holdout)
 
 
@@ -128,12 +140,14 @@ def cross_validation_folds(
 def grid_search(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
     grid: Grid = DEPTH_BY_RATE,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Cross-validate every point of a grid of settings, and save a report of the best one."""
-    result = search_grid(ModelInputs(spark, data_dir).training, grid, settings)
+    training = ModelInputs(spark, data_dir).training
+    result = search_grid(training, grid, settings, parallelism=parallelism)
     _write_report(spark, output, "grid_search", result.report())
     searched = [name for name in grid if name not in ("rounds", "seed")]
     outcome = ["fold", "test_rows", "rounds", "mse", "mean_mse", "is_best"]
@@ -143,15 +157,17 @@ def grid_search(
 def adaptive_parameter_search(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
     budget: int = 12,
+    space: Grid | None = None,
 ) -> DataFrame:
-    """Search the wide grid in ``budget`` fits, steering by earlier results; one row per trial.
+    """Search ``space`` in ``budget`` fits, steering by earlier results; one row per trial.
 
-    Every trial has the number of trees in ``settings``.
+    By default it is the wide grid, with its numbers of trees in proportion to ``settings.rounds``.
     """
-    space = {**WIDE_GRID, "rounds": (settings.rounds,)}
+    scaled = (math.ceil(n * settings.rounds / PRODUCTION.rounds) for n in WIDE_GRID["rounds"])
+    space = space or {**WIDE_GRID, "rounds": tuple(scaled)}
     training = ModelInputs(spark, data_dir).training
     trials = adaptive_search.search_adaptively(training, space, budget, settings)
     best = adaptive_search.best_trial(trials)
@@ -163,28 +179,34 @@ def adaptive_parameter_search(
 def forward_selection(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
     candidates: Sequence[str] = SHORTLIST,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Add candidates to the boosted model one by one while the hold-out error falls."""
     inputs = ModelInputs(spark, data_dir)
-    attempts = FeatureStudy(inputs.training, inputs.holdout, settings).select_forward(candidates)
+    study = FeatureStudy(inputs.training, inputs.holdout, settings, parallelism)
+    attempts = study.select_forward(candidates)
     chosen = [attempt.feature for attempt in attempts if attempt.chosen]
     _write_report(spark, output, "forward_selection", {"chosen": chosen, **settings.record()})
     return local_table(spark, attempts, "step int, feature string, rmse double, chosen boolean")
 
 
 def feature_group_ablation(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """What each group of features is worth: the hold-out error of a model fitted without it."""
     inputs = ModelInputs(spark, data_dir)
-    return FeatureStudy(inputs.training, inputs.holdout, settings).ablate(FEATURE_GROUPS)
+    study = FeatureStudy(inputs.training, inputs.holdout, settings, parallelism)
+    return study.ablate(FEATURE_GROUPS)
 
 
 def encoding_comparison(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = PRODUCTION
 ) -> DataFrame:
     """Whether a quirk of the default features costs accuracy: the hold-out error without each."""
 
@@ -234,20 +256,82 @@ def latent_factor_predictions(
 def recommend_local_businesses(
     spark: SparkSession,
     data_dir: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = PRODUCTION,
     output: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Store each user's ten best open businesses in their city, leaving out rated ones."""
     inputs = ModelInputs(spark, data_dir)
-    model = fit(inputs.training, settings)
+    model = _model(inputs, settings, model_path)
     picks = recommend_local(model, inputs.features, inputs.data.ratings, inputs.data.businesses)
     return store(picks, output or output_folder(spark, "recommendations"))
 
 
-def _saved_model(training: TrainingSet, settings: BoostingSettings, path: str) -> RatingModel:
-    """Fit and save a model, and return it as a later run would load it."""
-    fit_in_stages(training, settings, path)
-    return load_model(training.rows.sparkSession, path)
+def similar_businesses(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_raters: int = MIN_RATERS
+) -> DataFrame:
+    """Store for each business the ten that the same users rate most alike."""
+    data = Dataset(spark, data_dir)
+    usable = usable_ratings(data.ratings, data.users, data.businesses)
+    nearest = nearest_businesses(usable, min_raters)
+    return store(nearest, output or output_folder(spark, "similar_businesses"))
+
+
+def blended_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    output: str | None = None,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
+    """Fit and save a blend of the trees and the offsets, and score the hold-out pairs with it."""
+    inputs, path = ModelInputs(spark, data_dir), output or output_folder(spark, "blend")
+    blending.fit_blend(inputs, settings, parallelism).save(spark, path)
+    blend = blending.Blend.load(spark, path)
+    predictions = [*blending.PARTS, "prediction"]
+    matrix = inputs.features.scoring_matrix(spread(inputs.data.holdout, "line_no"))
+    scored = materialize(blend.predict(matrix).select("line_no", "stars", *predictions))
+    errors = {
+        name: metrics.rmse(scored.withColumn("prediction", F.col(name))).first().rmse
+        for name in predictions
+    }
+    _write_report(spark, path, "holdout_rmse", errors)
+    weights = {name: F.lit(value) for name, value in blend.weights._asdict().items()}
+    return scored.withColumns(weights | {"blend_rows": weights["blend_rows"].cast("bigint")})
+
+
+def ranking_quality(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Per user, how often the model and the listed stars order two businesses as the user did."""
+    inputs = ModelInputs(spark, data_dir)
+    matrix = inputs.features.scoring_matrix(spread(inputs.data.holdout, "line_no"))
+    listed = F.expr(filled_sql("business_stars", NEUTRAL_STARS)).alias("listed")
+    scored = _model(inputs, settings, model_path).predict(matrix, "model")
+    both = scored.select("line_no", "user_id", "stars", listed, "model")
+    return concordance_by_user(both, ["listed", "model"])
+
+
+def prediction_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Split each hold-out pair's prediction into what each feature adds or takes away."""
+    inputs = ModelInputs(spark, data_dir)
+    if not model_path:
+        model_path = output_folder(spark, "model")
+        fit_in_stages(inputs.training, settings, model_path)
+    matrix = inputs.features.scoring_matrix(spread(inputs.data.holdout, "line_no"))
+    return explain(matrix, model_path).drop(*MODEL_FEATURES)
+
+
+def _model(inputs: ModelInputs, settings: BoostingSettings, path: str | None) -> RatingModel:
+    return load_model(inputs.data.spark, path) if path else fit(inputs.training, settings)
 
 
 def _write_report(spark: SparkSession, output: str | None, label: str, report: dict) -> None:

@@ -14,13 +14,18 @@ from starcast.features.activity import slot_count
 from starcast.features.columns import MODEL_FEATURES
 from starcast.features.matrix import FeatureTables
 from starcast.functions.values import entry_count
-from starcast.plans import ingest
+from starcast.models.inputs import ModelInputs
+from starcast.models.model_store import load_model
+from starcast.models.settings import PRODUCTION, BoostingSettings
+from starcast.operators.numbering import number_by, restart_per
+from starcast.plans import ingest, releases
+from starcast.plans.as_of import matrix_as_of
 from starcast.plans.feature_refresh import BusinessFeatureStore
 from starcast.plans.upserts import ProfileTable
-from starcast.sources import json_lines, sinks, status
+from starcast.sources import csv_lines, json_lines, sinks, status
 from starcast.sources.dataset import Dataset
 from starcast.storage.sizing import spread
-from starcast.storage.workspace import output_folder, store
+from starcast.storage.workspace import materialize, output_folder, store
 
 
 def business_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,6 +121,75 @@ def business_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     return _business_overview(table.read())
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    output: str | None = None,
+    artifacts: str | None = None,
+) -> DataFrame:
+    """Refit with all deliveries, serve the new model if it is better, and publish predictions.
+
+    ``artifacts`` keeps the models and the decisions. If no model is in service there yet, one is
+    first fitted on the tables alone. ``output`` is one plain CSV file.
+    """
+    data, home = Dataset(spark, data_dir), artifacts or output_folder(spark, "service")
+    output = output or files.child(home, "predictions.csv")
+    sinks.require_free_for_predictions(spark, output, single_file=True)
+    service = releases.ModelService(spark, home)
+    service.start(settings, lambda: releases.Material(FeatureTables.build(data), data.ratings))
+    name = releases.release_name(data.delivery_lines, settings)
+    candidate = service.build(name, settings, lambda: releases.with_deliveries(data, home))
+    contest = service.challenge(candidate, data.holdout)
+    winner = contest.candidate if contest.promoted else contest.current
+    sinks.write_predictions(winner, output, single_file=True)
+
+    current = contest.current.select("line_no", F.col("prediction").alias("current_prediction"))
+    return (
+        number_by(contest.candidate, "line_no", "row_pos")
+        .withColumnRenamed("prediction", "candidate_prediction")
+        .join(current, "line_no")
+        .join(sinks.read_predictions(spark, output).select("row_pos", "prediction"), "row_pos")
+        .select(
+            *data.holdout.columns,
+            "cold",
+            F.lit(candidate.training_rows).cast("bigint").alias("candidate_rows"),
+            "current_prediction",
+            "candidate_prediction",
+            F.lit(contest.promoted).alias("promoted"),
+            "prediction",
+        )
+    )
+
+
+def score_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = PRODUCTION,
+    output: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Answer each delivered pairs file with a CSV of its own, from what was known at the time.
+
+    Without ``model_path``, a model is first trained on the tables with ``settings`` and saved.
+    """
+    data, folder = Dataset(spark, data_dir), output or output_folder(spark, "delivery_predictions")
+    if model_path:
+        model = load_model(spark, model_path)
+    else:
+        model = ModelInputs(spark, data_dir).saved_model(settings)
+    accepted = csv_lines.accepted_ratings(data.delivery_lines, csv_lines.HOLDOUT_FILE)
+    numbered = number_by(accepted, ["delivery_id", "line_no"], "row_pos")
+    pairs = materialize(restart_per(numbered, "delivery_id", "row_pos"))
+    scored = materialize(model.predict(matrix_as_of(pairs, data, data.delivery_lines)))
+    sinks.write_predictions_per(scored, "delivery_id", folder)
+
+    place = ["delivery_id", "row_pos"]
+    written = sinks.read_predictions_per(spark, "delivery_id", folder).select(*place, "prediction")
+    answered = scored.drop("prediction").join(written, place)
+    return answered.select("line_no", *place, *csv_lines.COLUMNS, *MODEL_FEATURES, "prediction")
+
+
 def _business_overview(businesses: DataFrame) -> DataFrame:
     """A flat view of stored businesses: the values that feed features, and the maps' sizes."""
     sizes = {"attributes": "attribute_count", "hours": "hours_count"}

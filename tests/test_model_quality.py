@@ -6,8 +6,19 @@ import pytest
 
 from starcast.features.columns import MODEL_FEATURES
 from starcast.models import queries
+from starcast.models.duckdb_sql import OFFSET_BASELINE
+from starcast.models.settings import BoostingSettings
 from starcast.sources.sinks import read_predictions
-from tests.support import HoldoutCheck, by_key, root_mean_square, run_sql
+from tests.support import (
+    HoldoutCheck,
+    assert_same_rows,
+    by_key,
+    read_json,
+    root_mean_square,
+    run_sql,
+)
+
+SHORT = BoostingSettings(rounds=20)
 
 
 @pytest.fixture(scope="module")
@@ -22,12 +33,12 @@ def model_path(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, model_path):
-    return queries.train_model(spark, medium_dir, output=model_path).toPandas()
+    return queries.train_model(spark, medium_dir, SHORT, output=model_path).toPandas()
 
 
 @pytest.fixture(scope="module")
 def report(spark, medium_dir):
-    return queries.model_accuracy_report(spark, medium_dir).collect()
+    return queries.model_accuracy_report(spark, medium_dir, SHORT).collect()
 
 
 def test_training_uses_every_usable_rating_and_fits_them(trained, check):
@@ -57,15 +68,17 @@ def test_a_saved_model_scores_every_pair(spark, medium_dir, model_path, report,
 
 
 def test_a_resumed_fit_is_as_good_as_an_uninterrupted_one(spark, medium_dir, report, check):
-    scored = queries.resume_training(spark, medium_dir)
+    scored = queries.resume_training(spark, medium_dir, SHORT)
     finished = check.rmse(scored)
     check.assert_beats_yardsticks(finished)
     assert finished == pytest.approx(report[0].rmse, rel=0.01)
     assert finished < check.rmse(scored, "prediction_at_stop")
 
 
-def test_the_profile_stars_matter_most(spark, medium_dir):
-    ranking = by_key(queries.feature_importance(spark, medium_dir), "importance_rank")
+@pytest.mark.usefixtures("trained")
+def test_the_profile_stars_matter_most(spark, medium_dir, model_path):
+    importance = queries.feature_importance(spark, medium_dir, model_path=model_path)
+    ranking = by_key(importance, "importance_rank")
     names, shares = zip(*(ranking[rank] for rank in range(1, 46)), strict=True)
     assert sorted(names) == sorted(MODEL_FEATURES)
     assert set(names[:2]) == {"average_stars", "business_stars"}
@@ -74,7 +87,7 @@ def test_the_profile_stars_matter_most(spark, medium_dir):
 
 
 def test_the_learning_curve_runs_from_the_mean_to_the_model(spark, medium_dir, report, check):
-    curve = sorted(queries.learning_curve(spark, medium_dir).collect())
+    curve = sorted(queries.learning_curve(spark, medium_dir, SHORT).collect())
     assert [row.round_no for row in curve] == list(range(21))
     assert curve[0].holdout_rmse == pytest.approx(check.mean_rmse)
     assert curve[-1].holdout_rmse == pytest.approx(report[0].rmse)
@@ -84,3 +97,43 @@ def test_the_learning_curve_runs_from_the_mean_to_the_model(spark, medium_dir, r
 
 def test_taste_factors_beat_the_mean(spark, medium_dir, check):
     assert check.rmse(queries.latent_factor_predictions(spark, medium_dir)) < 0.9 * check.mean_rmse
+
+
+def test_reports_describe_the_saved_model_across_stages(spark, small_dir, tmp_path):
+    settings = BoostingSettings(rounds=8, stage_rounds=3)
+    queries.train_model(spark, small_dir, settings, str(tmp_path))
+    of_saved = queries.model_accuracy_report(spark, small_dir, model_path=str(tmp_path))
+    refitted = queries.model_accuracy_report(spark, small_dir, settings)
+    assert_same_rows(of_saved.collect(), refitted.collect())
+
+
+@pytest.mark.usefixtures("trained")
+def test_the_effects_add_up_to_each_prediction(spark, medium_dir, model_path, report, check):
+    explained = queries.prediction_explanations(spark, medium_dir, model_path=model_path)
+    assert check.rmse(explained) == pytest.approx(report[0].rmse)
+    rows = explained.toPandas()
+    effects = rows[[f"effect_{name}" for name in MODEL_FEATURES]]
+    assert (rows.base_value + effects.sum(axis=1) - rows.prediction).abs().max() < 1e-9
+    assert rows.base_value.unique() == pytest.approx([check.training.stars.mean()])
+    largest = effects.abs().mean().nlargest(2).index
+    assert set(largest) == {"effect_average_stars", "effect_business_stars"}
+
+
+@pytest.mark.usefixtures("trained")
+def test_the_model_ranks_about_as_well_as_the_listed_stars(spark, medium_dir, model_path):
+    users = queries.ranking_quality(spark, medium_dir, model_path=model_path).toPandas()
+    assert users.model_concordance.mean() > users.listed_concordance.mean() - 0.05 > 0.5
+
+
+def test_the_blend_beats_both_its_parts(spark, medium_dir, report, check, tmp_path):
+    blended = queries.blended_predictions(spark, medium_dir, SHORT, str(tmp_path))
+    errors = read_json(tmp_path / "holdout_rmse.json")
+    assert errors == pytest.approx({name: check.rmse(blended, name) for name in errors})
+    assert errors["prediction"] < errors["tree_prediction"] == pytest.approx(report[0].rmse)
+    assert errors["prediction"] < errors["offset_prediction"]
+    offsets = run_sql(f"SELECT line_no, prediction FROM ({OFFSET_BASELINE})", medium_dir)
+    own = blended.select("line_no", "offset_prediction").collect()
+    assert_same_rows(own, (row.values() for row in offsets.to_pylist()))
+    weights = blended.first()
+    assert weights.blend_rows == len(check.training)
+    assert weights.offset_cv_rmse == pytest.approx(errors["offset_prediction"], rel=0.05)

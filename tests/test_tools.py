@@ -1,5 +1,7 @@
 """The query and stream tools, from their arguments to what they leave on disk."""
 
+import inspect
+
 import pytest
 
 from starcast.catalog import all_queries
@@ -28,6 +30,14 @@ def test_the_query_tool_lists_every_query(capsys):
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
 
 
+def test_every_query_and_the_tool_fit_the_full_model_by_default(capsys):
+    parameters = [inspect.signature(function).parameters for function in all_queries().values()]
+    assert {own["settings"].default.rounds for own in parameters if "settings" in own} == {800}
+    with pytest.raises(SystemExit):
+        query.main(["--help"])
+    assert "--rounds ROUNDS [800]" in " ".join(capsys.readouterr().out.split())
+
+
 def test_the_query_tool_saves_a_result(spark, edge_dir, tmp_path):
     query.main(["top_categories", edge_dir, "--result", str(tmp_path)])
     assert min(spark.read.parquet(str(tmp_path)).collect()) == (1, "Restaurants", 4)
@@ -49,6 +59,6 @@ def test_the_stream_tool_fills_a_table(spark, folders, tmp_path, job, inputs, ta
 
 
 def test_the_stream_tool_scores_pairs(spark, folders, tmp_path):
-    inputs = ["holdout_pairs", "model", "features", "tables"]
+    inputs = ["holdout_pairs", "model", "features"]
     stream.main(["score", *map(folders.get, inputs), str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == len(edge_cases.HOLDOUT)
