@@ -27,11 +27,11 @@ def shingles(text_words: Column, length: int) -> Column:
     """Every run of ``length`` words, joined by spaces. Fewer words give one shingle, none none."""
 
     def runs(own: Column) -> Column:
+        def run_from(word: Column, at: Column) -> Column:
+            return F.concat_ws(" ", word, *(F.get(own, at + step) for step in range(1, length)))
+
         count = F.least(F.size(own), F.greatest(F.size(own) - length + 1, F.lit(1)))
-        return F.transform(
-            F.slice(own, 1, count),
-            lambda word, at: F.concat_ws(" ", word, *(F.get(own, at + i) for i in range(1, length))),
-        )
+        return F.transform(F.slice(own, 1, count), run_from)
 
     return let(text_words, runs)
 

@@ -189,7 +189,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return entry["text"].isin([F.get(ordered, at + step)["text"] for step in (-1, 1)])
 
         starts = F.filter(ordered, has_twin)["start"]
         places = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))

@@ -76,7 +76,7 @@ class TextCnn:
         self._within_width = inputs < settings.dimensions * widths[:, None]
         self.table = np.zeros((2**settings.table_bits, settings.dimensions), np.float32)
         self.filters = random.normal(0, 0.3, self._within_width.shape) * self._within_width
-        # Every filter starts as a detector of the first dimension, which training begins by filling.
+        # Every filter starts as a detector of the first dimension, which training fills first.
         self.filters[:, 0] = 2
         self.filter_bias = np.zeros(len(widths))
         self.output = np.full(len(widths), 6 / len(widths))

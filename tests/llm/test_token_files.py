@@ -43,7 +43,7 @@ def test_boundaries_take_nearly_the_least_space():
     ("name", "end_id", "by_word"),
     [("word_bpe_49k.json", 1, True), ("byte_bpe_50k.json", 70_000, False)],
 )
-def test_the_files_hold_all_ids_in_order(spark, tmp_path, whole_text_encoder, name, end_id, by_word):
+def test_files_hold_all_ids_in_order(spark, tmp_path, whole_text_encoder, name, end_id, by_word):
     texts = dict(enumerate([*ODD_TEXTS, *(prose(seed, seed) for seed in range(60))], -20))
     texts |= {-(2**63): "least", 2**63 - 1: prose(0, 50_000)}
     folder = tmp_path / "token files"
