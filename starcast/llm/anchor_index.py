@@ -22,7 +22,7 @@ from starcast.llm.steps import settle
 from starcast.llm.tasks import Batches, Columns, by_text_size, map_partitions
 from starcast.storage.sizing import shuffle_width
 
-_PROBES_PER_BUCKET = 4_000_000
+_ENTRIES_PER_BUCKET = 6_000_000
 _PROBES_AT_ONCE = 1_000_000
 # A key that one task meets this often in a batch is a hit without asking the index.
 _LOCAL_REPEATS = 8
@@ -56,10 +56,10 @@ class AnchorIndex:
     buckets: int
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, probes: float) -> AnchorIndex:
-        """A layout whose buckets stay small for about that many probes."""
+    def sized_for(cls, spark: SparkSession, entries: float) -> AnchorIndex:
+        """A layout whose buckets stay small with about that many entries."""
         tasks = shuffle_width(spark)
-        return cls(tasks, tasks * max(math.ceil(probes / _PROBES_PER_BUCKET / tasks), 1))
+        return cls(tasks, tasks * max(math.ceil(entries / _ENTRIES_PER_BUCKET / tasks), 1))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """What the index knows 64-bit hashes by: the bucket, followed by 32 bits of the hash."""

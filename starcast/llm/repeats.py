@@ -71,8 +71,8 @@ class Method(ABC):
 
     @property
     @abstractmethod
-    def probes_per_byte(self) -> float:
-        """About how many probes a byte of text gives. This only sizes the index."""
+    def entries_per_byte(self) -> float:
+        """About how many indexed anchors a byte of text gives. This only sizes the index."""
 
     @abstractmethod
     def split(self, column: pa.Array) -> Units:
@@ -119,7 +119,7 @@ def repeated_spans(docs: DataFrame, method: Method, group_limit: int = GROUP_LIM
     if group_limit < 8:
         raise ValueError("groups must be allowed at least 8 pieces")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    index = AnchorIndex.sized_for(docs.sparkSession, size * method.probes_per_byte)
+    index = AnchorIndex.sized_for(docs.sparkSession, size * method.entries_per_byte)
     hits = index.hits(texts(docs), partial(_probes, method))
     keys = hits.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     cut = map_partitions(texts(docs).join(keys, "doc_id"), partial(_cut, method, index), _ROWS)

@@ -74,8 +74,8 @@ class _FixedBlocks(Method):
         return (self.window + 1) // 2
 
     @property
-    def probes_per_byte(self) -> float:
-        return 1 / _BYTES_PER_WORD
+    def entries_per_byte(self) -> float:
+        return 1 / (_BYTES_PER_WORD * self.anchor)
 
     def split(self, column: pa.Array) -> Units:
         return split_words(column)

@@ -76,7 +76,7 @@ class _SortedSuffixes(Method):
         return self.window * 3 // 8 + 1
 
     @property
-    def probes_per_byte(self) -> float:
+    def entries_per_byte(self) -> float:
         return 2 / (self.reach + 1)
 
     def split(self, column: pa.Array) -> Units:
