@@ -1,9 +1,12 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 The merging is a fold over the bytes of a word that keeps joining the neighbouring pieces of least
-rank, with the ranks held in the plan as a literal. It runs once for each different word of a block
-of documents, and blocks never leave their task, so nothing is shuffled. Python only splits the
-texts and numbers their words.
+rank, with the ranks held in the plan as a literal. It runs once for each different word that a
+task meets. Three steps stream within that task, so nothing is shuffled:
+
+1. Python splits a batch of texts and numbers the words, listing those it has not met before.
+2. Spark folds the merges over these new words.
+3. Python adds their ids to its table, and puts each text's ids together by the numbers.
 """
 
 from __future__ import annotations
@@ -11,35 +14,45 @@ from __future__ import annotations
 import base64
 import heapq
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
+from functools import partial, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.values import let
-from starcast.llm.arrays import lists, offsets_of
+from starcast.llm.arrays import concat_lists, lists, offsets_of
 from starcast.llm.corpus import texts
 from starcast.llm.expressions import concat_bytes, literal
 from starcast.llm.tasks import Batches, Columns, by_text_size, map_partitions
+from starcast.llm.units import split_before_spaces
+from starcast.llm.word_memo import MEMO_BATCH_BYTES, WordMemo
+from starcast.storage.sizing import estimated_bytes
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The text whose words are pooled. Larger blocks repeat less work and take more memory.
-BLOCK_BYTES = 40 * 1024 * 1024
-# The fold costs the square of a word's length, so longer words are cut into their tokens first.
-LONG_WORD = 128
-
-_MAX_WORDS_PER_BLOCK = 600_000
-_BLOCKS = "words array<binary>, doc_ids array<long>, word_numbers array<array<int>>"
+# A task remembers the first words that it meets, up to about this much memory.
+MEMO_BYTES = 32 * 1024 * 1024
+# The fold has a bit for each byte of a word. Longer words are cut into their tokens beforehand.
+MAX_WORD_BYTES = 42
+
+# Smaller splits are joined, since every task has to fold the common words for itself.
+_INPUT_BYTES_PER_TASK = 64 * 1024 * 1024
+# An entry of the fold is a rank, followed by a bit for each byte and one for the padding.
+_SPAN_BITS = MAX_WORD_BYTES + 1
+_SPAN = 2**_SPAN_BITS - 1
+_UNRANKED = 2**63 - 1 - _SPAN
+# Stands before the first byte of a word. UTF-8 never has this byte, so nothing merges with it.
+_PADDING = b"\xff"
+_NUMBERED = "known int, new_words array<binary>, doc_ids array<long>, numbers array<array<int>>"
 
 
 @dataclass(frozen=True)
@@ -52,6 +65,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not all(bytes([code]) in self.ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary must rank all 256 bytes")
+        if max(self.ranks.values()) << _SPAN_BITS >= _UNRANKED:
+            raise ValueError(f"ranks must be below {_UNRANKED >> _SPAN_BITS}")
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -60,135 +75,145 @@ class Vocabulary:
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``. There are no special tokens.
 
     Every match of the vocabulary's pattern is encoded alone, and of equal ranks the leftmost
     merges first. A null or empty text has no ids. Repeated rows each get a row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    blocks = map_partitions(texts(docs), partial(_number_words, shared, block_bytes), _BLOCKS)
-
-    def documents(ids_of_word: Column) -> Column:
-        def document(doc_id: Column, numbers: Column) -> Column:
-            ids = F.flatten(F.transform(numbers, lambda number: ids_of_word[number]))
-            return F.struct(doc_id.alias("doc_id"), ids.alias("ids"))
+    context, rows = docs.sparkSession.sparkContext, texts(docs)
+    tasks = max(context.defaultParallelism, estimated_bytes(rows) // _INPUT_BYTES_PER_TASK)
+    number = partial(_number_words, context.broadcast(vocabulary), memo_bytes)
+    numbered = map_partitions(rows.coalesce(min(tasks, 2**31 - 1)), number, _NUMBERED)
+    folded = numbered.withColumn("new_ids", _encode_words(F.col("new_words"), vocabulary))
+    return map_partitions(folded.drop("new_words"), _assemble, "doc_id long, ids array<int>")
 
-        return F.zip_with("doc_ids", "word_numbers", document)
 
-    return blocks.select(F.inline(let(encode_words(F.col("words"), vocabulary), documents)))
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that an array of ids stands for. Null gives null; an unknown id is an error."""
+    by_rank = {rank: _base64(piece) for piece, rank in vocabulary.ranks.items()}
+    listed = literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
+    # Saves concat_bytes from relabelling every token's piece.
+    pieces = listed.cast("array<string>")
+    unknown = F.raise_error("a token id is not in the vocabulary")
+    return concat_bytes(F.transform(ids, lambda own: F.coalesce(F.get(pieces, own), unknown)))
 
 
-def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each word in a large array of binary words."""
-    buckets = len(vocabulary.ranks) // 2
+def _encode_words(words: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of each word. The rank map is split by CRC, as Spark searches maps entry by entry."""
+    buckets: list[list[dict]] = [[] for _ in vocabulary.ranks]
+    for piece, rank in vocabulary.ranks.items():
+        if _PADDING not in piece:
+            entry = {"piece": _base64(piece), "rank": rank << _SPAN_BITS}
+            buckets[zlib.crc32(piece) % len(buckets)].append(entry)
+    listed = literal(buckets, "array<array<struct<piece: binary, rank: long>>>")
 
     def with_rank_map(maps: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return maps[(F.crc32(piece) % buckets).cast("int")][piece]
+        def rank_of(piece: Column) -> Column:
+            return maps[F.crc32(piece) % len(buckets)][piece]
 
-        return F.transform(words, lambda word: _encode_word(word, rank))
+        def ranks(word: Column) -> Column:
+            folded = let(F.concat(F.lit(_PADDING), word), partial(_fold_merges, rank_of))
+            return F.when(rank_of(word).isNull(), folded).otherwise(F.array(_id(rank_of(word))))
 
-    return let(_rank_map(vocabulary, buckets), with_rank_map)
+        return F.transform(words, ranks)
 
+    return let(F.transform(listed, lambda bucket: F.map_from_entries(bucket)), with_rank_map)
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives null; an unknown id is an error."""
-    by_rank = {rank: _base64(piece) for piece, rank in vocabulary.ranks.items()}
-    pieces = literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
-    unknown = F.raise_error("a token id is not in the vocabulary")
-    return concat_bytes(F.transform(ids, lambda own: F.coalesce(F.get(pieces, own), unknown)))
 
+def _fold_merges(rank_of: Callable[[Column], Column], padded: Column) -> Column:
+    """The ids of one word.
 
-def _rank_map(vocabulary: Vocabulary, buckets: int) -> Column:
-    """The ranks as small maps by CRC, since Spark searches a map entry by entry."""
-    entries: list[list[dict]] = [[] for _ in range(buckets)]
-    for piece, rank in vocabulary.ranks.items():
-        entries[zlib.crc32(piece) % buckets].append({"p": _base64(piece), "r": rank})
-    listed = literal(entries, "array<array<struct<p: binary, r: int>>>")
-    return F.transform(listed, lambda bucket: F.map_from_entries(bucket))
-
-
-def _encode_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The state of the fold is the pieces, and for the gap before each the rank of closing it."""
-
-    def state(pieces: Column, gaps: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), gaps.alias("gaps"))
-
-    def splice(values: Column, keep: Column, inserted: list[Column], resume: Column) -> Column:
-        rest = F.slice(values, resume + 1, F.size(values))
-        return F.concat(F.slice(values, 1, keep), F.array(*inserted), rest)
-
-    def merge_best(before: Column, _: Column) -> Column:
-        pieces, gaps = before["pieces"], before["gaps"]
-
-        def close(gap: Column) -> Column:
-            def around(merged: Column) -> Column:
-                left = rank(F.concat(F.get(pieces, gap - 2), merged))
-                right = rank(F.concat(merged, F.get(pieces, gap + 1)))
-                return state(
-                    splice(pieces, gap - 1, [merged], gap + 1),
-                    splice(gaps, gap - 1, [left, right], gap + 2),
-                )
-
-            merged = F.concat(pieces[gap - 1], pieces[gap])
-            return F.when(gap.isNull(), before).otherwise(let(merged, around))
-
-        return let(F.array_position(gaps, F.array_min(gaps)).cast("int") - 1, close)
-
-    def fold(places: Column) -> Column:
-        single_bytes = F.transform(places, lambda at: F.substring(word, at, 1))
-        gaps = F.transform(places, lambda at: F.when(at > 1, rank(F.substring(word, at - 1, 2))))
-        merged = F.aggregate(places, state(single_bytes, gaps), merge_best)["pieces"]
-        return F.transform(merged, rank)
-
-    whole = rank(word)
-    places = F.sequence(F.lit(1), F.length(word))
-    return F.when(whole.isNull(), let(places, fold)).otherwise(F.array(whole))
-
-
-class _Block:
-    """Documents as sequences of numbers that stand for the block's different words."""
-
-    def __init__(self) -> None:
-        self.numbers: dict[str | bytes, int] = defaultdict(count().__next__)
-        self.doc_ids: list[int] = []
-        self.sequences: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, doc_id: int, words: list[str | bytes]) -> None:
-        self.doc_ids.append(doc_id)
-        numbers = map(self.numbers.__getitem__, words)
-        self.sequences.append(np.fromiter(numbers, np.int32, len(words)))
-
-    def row(self) -> Columns:
-        offsets = offsets_of([len(sequence) for sequence in self.sequences])
-        sequences = lists(offsets, np.concatenate(self.sequences))
-        columns = pa.array(list(self.numbers), pa.binary()), pa.array(self.doc_ids), sequences
-        return [lists([0, len(column)], column) for column in columns]
-
-
-def _number_words(shared: Broadcast, block_bytes: int, batches: Batches) -> Iterator[Columns]:
-    vocabulary, block = shared.value, _Block()
-    split = regex.compile(vocabulary.pattern).findall
-    for batch in by_text_size(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            words = split(text, concurrent=False)
-            if max(map(len, words), default=0) > LONG_WORD:
-                words = [part for word in words for part in _cut_if_long(word, vocabulary.ranks)]
-            block.add(doc_id, words)
-        block.size += batch.nbytes
-        if block.size >= block_bytes or len(block.numbers) >= _MAX_WORDS_PER_BLOCK:
-            row, block = block.row(), _Block()
-            yield row
-    if block.doc_ids:
-        yield block.row()
-
-
-def _cut_if_long(word: str, ranks: Mapping[bytes, int]) -> list[str | bytes]:
+    The state has an entry for each piece, about joining it to the piece before: the rank of that
+    merge and its span, the bytes it covers. So the least entry is the next merge, the leftmost of
+    its rank. Carrying it out widens the two entries that overlap it and leaves all others.
+    """
+
+    def rank(span: Column) -> Column:
+        first_byte = F.bit_count(span.bitwiseXOR(span - 1))
+        return let(F.substring(padded, first_byte, F.bit_count(span)), rank_of)
+
+    def entry(span: Column) -> Column:
+        return F.coalesce(rank(span), F.lit(_UNRANKED)).bitwiseOR(span)
+
+    def merge_best(entries: Column, _: Column) -> Column:
+        def merge(best: Column, span: Column) -> Column:
+            def widened(other: Column) -> Column:
+                wider = let(other.bitwiseOR(span).bitwiseAND(_SPAN), entry)
+                return F.when(other.bitwiseAND(span) == 0, other).otherwise(wider)
+
+            return F.transform(F.array_remove(entries, best), widened)
+
+        def if_ranked(best: Column) -> Column:
+            merged = let(best.bitwiseAND(_SPAN), partial(merge, best))
+            return F.when(best < _UNRANKED, merged).otherwise(entries)
+
+        return let(F.array_min(entries), if_ranked)
+
+    def ids(entries: Column) -> Column:
+        def own_id(own: Column, at: Column) -> Column:
+            not_before = F.bitwise_not(F.coalesce(F.get(entries, at - 1), F.lit(1)))
+            return _id(let(own.bitwiseAND(not_before).bitwiseAND(_SPAN), rank))
+
+        return F.transform(entries, own_id)
+
+    all_pairs = literal([0b11 << byte for byte in range(MAX_WORD_BYTES)], "array<bigint>")
+    pairs = F.slice(all_pairs, 1, F.length(padded) - 1)
+    return F.aggregate(pairs, F.transform(pairs, entry), merge_best, ids)
+
+
+def _id(rank: Column) -> Column:
+    return F.shiftright(rank, _SPAN_BITS).cast("int")
+
+
+def _number_words(shared: Broadcast, memo_bytes: int, batches: Batches) -> Iterator[Columns]:
+    """One row per batch. Its numbers count through the first ``known`` words, then the new ones."""
+    memo = WordMemo(memo_bytes)
+    for batch in by_text_size(batches, MEMO_BATCH_BYTES):
+        words, sequences = _split(batch["text"], shared.value)
+        known = len(memo)
+        numbers, new_words = memo.number(words)
+        renumbered = lists(sequences.offsets, numbers.take(sequences.values))
+        columns = new_words, batch["doc_id"], renumbered
+        yield [known], *(lists([0, len(column)], column) for column in columns)
+
+
+def _assemble(batches: Batches) -> Iterator[Columns]:
+    ids_of_word = pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        for known, doc_ids, numbers, new_ids in zip(*batch.columns, strict=True):
+            added = new_ids.values.cast(ids_of_word.type)
+            ids_of_word = pa.concat_arrays([ids_of_word[: known.as_py()], added])
+            yield doc_ids.values, concat_lists(ids_of_word, numbers.values)
+
+
+def _split(column: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.ListArray]:
+    """Words, and each text as a sequence of places among them.
+
+    No match of the usual pattern crosses the start of a space and a word. So texts are cut there
+    at little cost, and the pattern runs once on each different chunk.
+    """
+    if vocabulary.pattern == SPLIT_PATTERN:
+        cut = split_before_spaces(column)
+        chunks, offsets = cut.to_arrow().cast(pa.large_string()).dictionary_encode(), cut.offsets
+    else:
+        chunks, offsets = column.dictionary_encode(), np.arange(len(column) + 1)
+    matches, words, ends = regex.compile(vocabulary.pattern).findall, [], [0]
+    may_be_long = pc.binary_length(chunks.dictionary).to_numpy() > MAX_WORD_BYTES
+    for chunk, is_long in zip(np.asarray(chunks.dictionary), may_be_long.tolist(), strict=True):
+        found = matches(chunk)
+        if is_long:
+            found = chain(*(_cut_if_long(word.encode(), vocabulary.ranks) for word in found))
+        words += found
+        ends.append(len(words))
+    places = lists(ends, np.arange(len(words), dtype=np.int32))
+    return pa.array(words, pa.binary()), concat_lists(places, lists(offsets, chunks.indices))
+
+
+def _cut_if_long(data: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The same merging as the fold's, with a heap. The fold then finds each piece ranked."""
-    if len(word) <= LONG_WORD or (data := word.encode()) in ranks:
-        return [word]
+    if len(data) <= MAX_WORD_BYTES or data in ranks:
+        return [data]
     end_of = dict(enumerate(range(1, len(data) + 1)))
     start_of = {end: start for start, end in end_of.items()}
     merges: list[tuple[int, int, int]] = []

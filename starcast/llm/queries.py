@@ -96,7 +96,7 @@ def bpe_round_trip(
     return bpe.encode(Corpus(spark, data_dir).documents, vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -27,15 +28,25 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # So much text at a time keeps the arrays derived from it in the processor's cache.
 CACHE_BYTES = 256 * 1024
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = "starcast"
 _ARCHIVE = f"{_LIBRARY}-tasks.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that ``work`` makes from the batches of each partition."""
-    _ship_library(rows.sparkSession)
+    """The rows that ``work`` makes from the batches of each partition.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this gives it one that
+    suits texts. Both the JVM and Python hold several copies of a batch, outside the heap.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+    with _SHIPPING:
+        _ship_library(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -84,7 +95,8 @@ def _whole_groups(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         edges = run_offsets(rows["group"].to_numpy())
-        parts = [rows[edges[s.start] : edges[s.stop]] for s in bounded_slices(np.diff(edges), limit)]
+        bundles = bounded_slices(np.diff(edges), limit)
+        parts = [rows[edges[groups.start] : edges[groups.stop]] for groups in bundles]
         yield from parts[:-1]
         unfinished = parts[-1:]
     yield from unfinished

@@ -17,13 +17,12 @@ from tokenizers import Tokenizer
 
 from starcast.llm.arrays import concat_lists, lists
 from starcast.llm.tasks import Batches, by_text_size
-from starcast.llm.word_memo import WordMemo
+from starcast.llm.word_memo import MEMO_BATCH_BYTES, WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Each Python worker remembers the ids of the first words it meets, up to this much memory.
 _MEMO_BYTES = 48 * 1024 * 1024
-_WORDWISE_BATCH_BYTES = 8 * 1024 * 1024
 _TEXTS_PER_CALL = 2000
 _PROBE_TEXT = "It's 42,  isn't\tit?\n\nÉté (x) "
 
@@ -72,7 +71,7 @@ class DocumentEncoder:
         """The ids of batches of ``doc_id`` and ``text``, as little-endian unsigned integers."""
         loaded = _load(self._definition.value)
         if self._by_word:
-            encode, parts = loaded.encode_by_word, by_text_size(batches, _WORDWISE_BATCH_BYTES)
+            encode, parts = loaded.encode_by_word, by_text_size(batches, MEMO_BATCH_BYTES)
         else:
             encode, parts = loaded.encode, by_text_size(batches)
         for part in parts:

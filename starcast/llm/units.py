@@ -14,6 +14,8 @@ from starcast.llm.arrays import GOLDEN, eight_bytes, expand, mix, offsets_of
 _SPACE = np.uint8(ord(" "))
 _NOT_WHITE_SPACE = np.array([not bytes([code]).isspace() for code in range(256)])
 _NOT_PUNCTUATION = np.array([code > 127 or bytes([code]).isalnum() for code in range(256)])
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,17 @@ def split_terms(texts: pa.Array) -> Units:
     return _split(pc.utf8_lower(texts), _NOT_PUNCTUATION)
 
 
+def split_before_spaces(texts: pa.Array) -> Units:
+    """Cut texts, dropping nothing, before spaces that no further white space can follow."""
+    data, offsets = _flatten(texts)
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[offsets] = True
+    spaces = np.flatnonzero(data[:-1] == _SPACE)
+    is_bound[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]] & ~is_bound[spaces + 1]]] = True
+    bounds = np.flatnonzero(is_bound)
+    return Units(data, bounds, np.searchsorted(bounds, offsets))
+
+
 def word_hashes(words: Units) -> np.ndarray:
     """A 64-bit hash of each whole word."""
     lengths = np.diff(words.bounds) - 1

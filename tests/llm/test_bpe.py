@@ -13,13 +13,15 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, by_key, physical_plan
 
 
-def test_odd_texts_are_encoded_like_tiktoken_and_come_back(spark, vocabulary, tiktoken_encode):
+def test_odd_texts_match_tiktoken_and_come_back(spark, configure, vocabulary, tiktoken_encode):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     draw = random.Random(0)
     characters = [chr(code) for code in [*range(0x250), *range(0x2000, 0x2070), 0x3000, 0x4E2D]]
-    texts = [*ODD_TEXTS, "a" * 127, "a" * 20_001, " " * 999 + "x", prose(0, 90_000)]
+    texts = [*ODD_TEXTS, "a" * 42, "a" * 43, "a" * 20_001, " " * 999 + "x", prose(0, 90_000)]
     texts.append("".join(draw.choices("etaoinshré", k=30_000)))
     texts += ["".join(draw.choices(characters, k=80)) for _ in range(100)]
-    encoded = bpe.encode(documents(spark, texts, 2), vocabulary, block_bytes=1000)
+    texts += ["".join(draw.choices("   \n\t\xa0\u2003\u3000’'sa1.", k=20)) for _ in range(200)]
+    encoded = bpe.encode(documents(spark, texts, 2), vocabulary, memo_bytes=3000)
     both = encoded.withColumn("decoded", bpe.decode(F.col("ids"), vocabulary))
     expected = {i: (tiktoken_encode(text), (text or "").encode()) for i, text in enumerate(texts)}
     assert by_key(both, "doc_id") == expected
