@@ -50,7 +50,7 @@ def map_partitions(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in batches if len(batch)):
+        for columns in work(_filled(batches)):
             if len(columns[0]):
                 yield pa.record_batch(list(columns), schema=fields)
 
@@ -90,6 +90,13 @@ def by_text_size(batches: Batches, limit: int = CACHE_BYTES) -> Iterator[pa.Reco
             yield batch[part]
 
 
+def _filled(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield batch
+        # A worker serves one task after another, and would keep the memory of its largest.
+        pa.default_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
