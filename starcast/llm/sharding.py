@@ -49,8 +49,8 @@ def find_splitters(keyed: DataFrame, ranges: int, tolerance: float) -> list[Spli
     """The boundaries that cut rows with a ``key`` and a ``size`` into ranges of equal size.
 
     A boundary lies within ``tolerance`` times a range's fair size of its target. Only a single
-    key that weighs more can prevent that; it then goes to the nearer side. The driver holds a few
-    probes per boundary and round, however many rows there are.
+    key that weighs more can prevent that; it then goes to the nearer side. Only the counts at a
+    few probes per boundary are collected, however many rows there are.
     """
     cells = _histogram(keyed, _probes(_MIN_KEY, _MAX_KEY, ranges * _FANOUT))
     total = sum(cell.size for cell in cells)
