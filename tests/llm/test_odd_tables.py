@@ -1,7 +1,6 @@
 """Every operator copes with empty tables, nulls, repeated rows and clashing column names."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starcast.catalog import queries_in
 from starcast.llm import corpus, queries

@@ -42,4 +42,5 @@ def test_every_kind_of_fault_is_removed(spark, tmp_path, tiktoken_encode):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
-    assert (encoded.columns, encoded.count()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], 0)
+    assert encoded.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+    assert encoded.isEmpty()
