@@ -16,7 +16,7 @@ import heapq
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -29,12 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.values import let
-from starcast.llm.arrays import concat_lists, lists, offsets_of
+from starcast.llm.arrays import concat_lists, lists
 from starcast.llm.corpus import texts
 from starcast.llm.expressions import concat_bytes, literal
 from starcast.llm.tasks import Batches, Columns, by_text_size, map_partitions
 from starcast.llm.units import split_before_spaces
-from starcast.llm.word_memo import MEMO_BATCH_BYTES, WordMemo
+from starcast.llm.word_memo import WordMemo
 from starcast.storage.sizing import estimated_bytes
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
@@ -44,6 +44,8 @@ MEMO_BYTES = 32 * 1024 * 1024
 # The fold has a bit for each byte of a word. Longer words are cut into their tokens beforehand.
 MAX_WORD_BYTES = 42
 
+# A task runs two Python workers, and each holds some twenty times the text of a batch.
+_BATCH_BYTES = 3 * 1024 * 1024
 # Smaller splits are joined, since every task has to fold the common words for itself.
 _INPUT_BYTES_PER_TASK = 64 * 1024 * 1024
 # An entry of the fold is a rank, followed by a bit for each byte and one for the padding.
@@ -101,24 +103,27 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 def _encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """The ids of each word. The rank map is split by CRC, as Spark searches maps entry by entry."""
-    buckets: list[list[dict]] = [[] for _ in vocabulary.ranks]
+    buckets: list[list[dict]] = [[] for _ in range(len(vocabulary.ranks) // 2)]
     for piece, rank in vocabulary.ranks.items():
         if _PADDING not in piece:
-            entry = {"piece": _base64(piece), "rank": rank << _SPAN_BITS}
-            buckets[zlib.crc32(piece) % len(buckets)].append(entry)
-    listed = literal(buckets, "array<array<struct<piece: binary, rank: long>>>")
+            buckets[zlib.crc32(piece) % len(buckets)].append({"p": _base64(piece), "r": rank})
+    listed = literal(buckets, "array<array<struct<p: binary, r: long>>>")
+
+    def as_map(bucket: Column) -> Column:
+        shifted = F.transform(bucket["r"], lambda rank: F.shiftleft(rank, _SPAN_BITS))
+        return F.map_from_arrays(bucket["p"], shifted)
 
     def with_rank_map(maps: Column) -> Column:
         def rank_of(piece: Column) -> Column:
             return maps[F.crc32(piece) % len(buckets)][piece]
 
-        def ranks(word: Column) -> Column:
+        def ids(word: Column) -> Column:
             folded = let(F.concat(F.lit(_PADDING), word), partial(_fold_merges, rank_of))
             return F.when(rank_of(word).isNull(), folded).otherwise(F.array(_id(rank_of(word))))
 
-        return F.transform(words, ranks)
+        return F.transform(words, ids)
 
-    return let(F.transform(listed, lambda bucket: F.map_from_entries(bucket)), with_rank_map)
+    return let(F.transform(listed, as_map), with_rank_map)
 
 
 def _fold_merges(rank_of: Callable[[Column], Column], padded: Column) -> Column:
@@ -169,7 +174,7 @@ def _id(rank: Column) -> Column:
 def _number_words(shared: Broadcast, memo_bytes: int, batches: Batches) -> Iterator[Columns]:
     """One row per batch. Its numbers count through the first ``known`` words, then the new ones."""
     memo = WordMemo(memo_bytes)
-    for batch in by_text_size(batches, MEMO_BATCH_BYTES):
+    for batch in by_text_size(batches, _BATCH_BYTES):
         words, sequences = _split(batch["text"], shared.value)
         known = len(memo)
         numbers, new_words = memo.number(words)
