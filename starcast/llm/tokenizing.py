@@ -17,13 +17,16 @@ from tokenizers import Tokenizer
 
 from starcast.llm.arrays import concat_lists, lists
 from starcast.llm.tasks import Batches, by_text_size
-from starcast.llm.word_memo import MEMO_BATCH_BYTES, WordMemo
+from starcast.llm.word_memo import WordMemo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Each Python worker remembers the ids of the first words it meets, up to this much memory.
 _MEMO_BYTES = 48 * 1024 * 1024
-_TEXTS_PER_CALL = 2000
+# Looking words up costs a pass over the memo, so it pays to take much text at a time.
+_WORDWISE_BATCH_BYTES = 10 * 1024 * 1024
+_WORDS_PER_CALL = 500
+_MARK = "~"
 _PROBE_TEXT = "It's 42,  isn't\tit?\n\nÉté (x) "
 
 
@@ -71,7 +74,7 @@ class DocumentEncoder:
         """The ids of batches of ``doc_id`` and ``text``, as little-endian unsigned integers."""
         loaded = _load(self._definition.value)
         if self._by_word:
-            encode, parts = loaded.encode_by_word, by_text_size(batches, MEMO_BATCH_BYTES)
+            encode, parts = loaded.encode_by_word, by_text_size(batches, _WORDWISE_BATCH_BYTES)
         else:
             encode, parts = loaded.encode, by_text_size(batches)
         for part in parts:
@@ -90,6 +93,7 @@ class _LoadedTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._mark_ids = self.encode(pa.array([_MARK])).values.to_numpy()
         self._known = WordMemo(_MEMO_BYTES), pa.array([], self._IDS)
 
     @property
@@ -97,22 +101,29 @@ class _LoadedTokenizer:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], self._IDS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._IDS))
-        return pa.concat_arrays(parts)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._IDS)
 
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         # Works on a copy, so that a task that is cancelled here leaves words and ids in step.
         memo, known_ids = copy(self._known[0]), self._known[1]
         numbers, new_words = memo.number(split.flatten())
-        ids = pa.concat_arrays([known_ids, self.encode(new_words)])
+        starts = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = (self._encode_words(new_words.slice(start, _WORDS_PER_CALL)) for start in starts)
+        ids = pa.concat_arrays([known_ids, *new_ids])
         self._known = memo, ids[: len(memo)]
         return concat_lists(ids, lists(split.offsets, numbers))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One text with a mark after each word is quicker than a text for each word."""
+        marked = f" {_MARK} ".join([*words.to_pylist(), ""])
+        ids = self.encode(pa.array([marked])).values.to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(self._mark_ids) != 1 or len(marks) != len(words):
+            return self.encode(words)
+        return lists(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
+
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> _LoadedTokenizer:

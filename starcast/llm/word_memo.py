@@ -6,9 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Numbering costs a pass over the memo, so it pays to take up to this much text at a time.
-MEMO_BATCH_BYTES = 10 * 1024 * 1024
-
 # What a word takes besides its own bytes: its offset, and its share of the table that finds it.
 _OVERHEAD_BYTES = 20
 

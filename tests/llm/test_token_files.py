@@ -45,7 +45,7 @@ def test_boundaries_take_nearly_the_least_space():
 )
 def test_files_hold_all_ids_in_order(spark, tmp_path, whole_text_encoder, name, end_id, by_word):
     texts = dict(enumerate([*ODD_TEXTS, *(prose(seed, seed) for seed in range(60))], -20))
-    texts |= {-(2**63): "least", 2**63 - 1: prose(0, 50_000)}
+    texts |= {-(2**63): "least ~ a~", 2**63 - 1: prose(0, 50_000)}
     folder = tmp_path / "token files"
     encoder = DocumentEncoder(spark, tokenizer_file(name), end_id, by_word)
     write_token_files(documents(spark, texts), str(folder), encoder)
