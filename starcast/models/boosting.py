@@ -61,8 +61,8 @@ class RatingModel:
     def grow(self, training: TrainingSet, rounds: int) -> Iterator[RatingModel]:
         """Add stages until there are ``rounds`` trees, yielding the model after each.
 
-        Residuals are derived from the one stored copy of the rows. Applying the earlier trees
-        again costs a few percent of a stage, and saves storing the rows anew for each.
+        Residuals are derived from the one stored copy of the rows. Each stage applies the earlier
+        trees again, which saves storing the rows anew for it.
         """
         model, length = self, self.settings.stage_rounds
         while (done := model.rounds) < rounds:
