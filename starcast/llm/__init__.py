@@ -4,7 +4,8 @@ They take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on th
 
 * A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD.
 * A row without a ``doc_id`` cannot be named in a result, so it is no document and is left out.
-* Rows that share a ``doc_id`` are one document delivered again. Each gets a result row.
+* Rows that share a ``doc_id`` are one document delivered again. Each gets a result row, except
+  that dropping near duplicates leaves one.
 * Texts are processed whole, however long they are.
 * An empty table gives an empty result with the usual columns.
 * Other columns may have any name. Reports ignore them; filters and rewrites pass them on.

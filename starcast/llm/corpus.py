@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.storage import files
@@ -65,6 +65,24 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return identified(docs).join(ids, F.col("doc_id") == F.col(rejected_id), "left_anti")
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether any two rows share a ``doc_id``. Only that column is read."""
+    deliveries = identified(docs).groupBy("doc_id").count()
+    return not deliveries.where(F.col("count") > 1).isEmpty()
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """For each ``doc_id`` the row with the longest text. A hash of the whole row settles ties.
+
+    Every task keeps only its own best row of an id, so a frequent id does not crowd the shuffle.
+    """
+    place = free_name(docs, "place")
+    content = F.xxhash64(F.struct("*").cast("string"))
+    best_first = Window.partitionBy("doc_id").orderBy(F.octet_length(whole_text()).desc(), content)
+    placed = identified(docs).withColumn(place, F.row_number().over(best_first))
+    return placed.where(F.col(place) == 1).drop(place)
+
+
 def rewrite(
     docs: DataFrame, edits: DataFrame, edited: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from starcast.llm.arrays import bounded_slices, codes, expand, run_offsets
 from starcast.llm.components import smallest_reachable, unite
-from starcast.llm.corpus import texts, without
+from starcast.llm.corpus import has_repeated_ids, one_row_each, texts, without
 from starcast.llm.steps import settle, with_slices
 from starcast.llm.tasks import Columns, map_groups, map_texts
 from starcast.llm.units import split_words
@@ -83,9 +83,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group, with all its columns."""
+    """The document with the smallest ``doc_id`` of each group, once and with all its columns.
+
+    Of rows that share that id, the one with the longest text stays.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    first = without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    # Unique ids spare the texts a shuffle.
+    return one_row_each(first) if has_repeated_ids(docs) else first
 
 
 def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> Columns:

@@ -23,7 +23,7 @@ CLEANERS = {
 }
 CLASHING = """
     key _key range size shard slot spans Edit edited_id rejected_id kept votes score toxic group
-    fingerprint component_id item_id words ids start count a.b
+    fingerprint component_id item_id words ids start count place a.b
 """.split()
 REPEATED = (-7, prose("repeated", 120), "en", "web", 3)
 QUOTING = (2**62, prose("item", 20), None, None, None)
@@ -71,7 +71,7 @@ def test_cleaning_keeps_all_columns_and_a_repeated_row(spark, odd_corpus, empty_
     cleaned = CLEANERS[name](tables)
     rows = cleaned.collect()
     assert cleaned.dtypes == tables.documents.dtypes
-    assert rows.count((*REPEATED, *CLASHING)) == 3
+    assert rows.count((*REPEATED, *CLASHING)) == (1 if name == "near duplicates" else 3)
     assert None not in [row.doc_id for row in rows]
     assert CLEANERS[name](Corpus(spark, empty_corpus)).collect() == []
 

@@ -32,7 +32,7 @@ def test_every_kind_of_fault_is_removed(spark, tmp_path, tiktoken_encode):
         *enumerate(ODD_TEXTS, 10),
     ]
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, documents, [(1, item), (2, None)]))
-    kept = [(1, clean), (1, clean), (2, original), (5, f"{before} "), (6, f"\n{after}")]
+    kept = [(1, clean), (2, original), (5, f"{before} "), (6, f"\n{after}")]
     expected = [
         (doc_id, ids := tiktoken_encode(text), len(ids), sha256(text.encode()).hexdigest())
         for doc_id, text in kept

@@ -52,6 +52,20 @@ def test_the_first_document_of_each_group_stays(spark):
     assert sorted(by_key(drop_near_duplicates(docs), "doc_id")) == [2, 7]
 
 
+def test_a_document_delivered_again_stays_once_however_the_rows_lie(spark):
+    text = prose(0, 80)
+    rows = [(1, text, "web")] * 50 + [(1, text, "news"), (1, None, "web"), (1, "cut", "web")]
+    rows += [(2, text, "web"), (3, prose(1, 80), None), (3, prose(1, 80), None)]
+    docs = local_table(spark, rows, "doc_id long, text string, source string")
+    docs = docs.selectExpr("doc_id", "text", "map('source', source) AS details")
+    together, apart = (
+        drop_near_duplicates(docs.repartition(count)).orderBy("doc_id").collect()
+        for count in (1, 7)
+    )
+    assert [(row.doc_id, row.text) for row in together] == [(1, text), (3, prose(1, 80))]
+    assert apart == together
+
+
 def test_the_report_describes_the_sample(spark, small_dir, sample_texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in sample_texts.items()}
     groups = brute_force.fingerprint_components(prints, 3)
