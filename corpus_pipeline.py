@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return the columns they were given. Null texts fail the quality rules, rows
-without a ``doc_id`` are left out, and repeated rows of one document stay or go together.
+without a ``doc_id`` are left out, and of repeated rows only one passes the near-duplicate stage.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Blank texts form one group."""
+    """Keep the first document of each group of near duplicates, once. Blank texts are a group."""
     return drop_near_duplicates(docs)
 
 
