@@ -2,18 +2,21 @@
 
 Pairing up everything that each user rated would cost the square of the busiest user's ratings.
 But a pair needs several common raters, so it cannot rest on a few busy ones alone. Each business
-therefore sets its busiest raters aside, one fewer than a pair needs. Pairs are found through the
-other raters only, and the scores that were set aside are then looked up for just those pairs.
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), and it loses nothing.
+therefore sets its busiest raters aside, two fewer than a pair needs. A pair must then share two of
+the other raters, which few do, and the scores that were set aside are looked up for just those.
+This is prefix filtering with a longer prefix (Wang, Li and Feng, 2012), and it loses nothing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import NEUTRAL_STARS
 from starcast.operators.joins import lookup
+from starcast.operators.numbering import number_by
 from starcast.operators.tables import named
 from starcast.storage.sizing import shuffle_width
 from starcast.storage.workspace import materialize
@@ -24,7 +27,8 @@ NEIGHBOURS = 10
 TILE_SIDE = 1024
 
 _PAIR = ["first_id", "second_id"]
-_TILE = ["user_id", "first_block", "second_block"]
+# A task holds the totals of the pairs that it forms, and this many should not make it spill.
+_PAIRS_PER_TASK = 500_000
 # Correlations that differ only beyond so many decimals are ties.
 _DECIMALS = 9
 
@@ -41,9 +45,11 @@ def nearest_businesses(
     least ``min_raters`` users scored both, and those scores vary and correlate positively. Ties
     go to the neighbour with more common raters, then by its id.
     """
-    scores = _scores(ratings)
-    busiest = _busiest_raters(scores, max(min_raters - 1, 1))
-    found = materialize(_combined(_other_raters_pairs(scores, busiest, tile_side)))
+    scores, names = _scores(ratings, min_raters)
+    set_aside = max(min_raters - 2, 1)
+    busiest = _busiest_raters(scores, set_aside)
+    met = _combined(_other_raters_pairs(scores, busiest, tile_side))
+    found = materialize(met.where(F.col("n") >= min_raters - set_aside))
     totals = _combined(found.unionByName(_busiest_raters_pairs(found, scores, busiest)))
 
     n, x, y, xx, yy, xy = map(F.col, ("n", "x", "y", "xx", "yy", "xy"))
@@ -52,69 +58,92 @@ def nearest_businesses(
     rounded = F.round("similarity", _DECIMALS)
     ends = (
         F.struct(F.col(own).alias("business_id"), F.col(other).alias("neighbour_id"))
-        for own, other in (_PAIR, _PAIR[::-1])
+        for own, other in (("first", "second"), ("second", "first"))
     )
-    qualified = (
+    qualified = materialize(
         totals.where((n >= min_raters) & varies)
-        .select(n.alias("common_raters"), similarity.alias("similarity"), F.inline(F.array(*ends)))
+        .select(*_PAIR, n.alias("common_raters"), similarity.alias("similarity"))
         .where((rounded > 0) & ~F.isnan("similarity"))
     )
+    sides = {f"{side}_id": names.toDF(side, f"{side}_id") for side in ("first", "second")}
+    both_ways = lookup(qualified, sides, "inner", row_id=_PAIR).select(
+        "common_raters", "similarity", F.inline(F.array(*ends))
+    )
     order = rounded.desc(), F.desc("common_raters"), "neighbour_id"
     rank = F.row_number().over(Window.partitionBy("business_id").orderBy(*order))
     return (
-        qualified.withColumn("neighbour_rank", rank)
+        both_ways.withColumn("neighbour_rank", rank)
         .where(F.col("neighbour_rank") <= neighbours)
         .select("business_id", "neighbour_rank", "neighbour_id", "common_raters", "similarity")
     )
 
 
-def _scores(ratings: DataFrame) -> DataFrame:
-    """Each user's ``score`` for a business, and the number of businesses they have ``rated``."""
+def _scores(ratings: DataFrame, min_raters: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``score`` for a business under numbers for keys, and each business's number.
+
+    The busier a user or a business, the higher its number.
+    """
     centred = (F.avg("stars") - NEUTRAL_STARS).alias("score")
     scores = materialize(ratings.groupBy("user_id", "business_id").agg(centred))
-    rated = scores.groupBy("user_id").agg(F.count("*").alias("rated"))
-    counted = lookup(scores, {"user_id": rated.where("rated > 1")}, "inner", row_id=["business_id"])
-    return materialize(counted)
 
+    def numbers(key: str, name: str, fewest: int) -> DataFrame:
+        counts = materialize(scores.groupBy(key).count().where(F.col("count") >= fewest).dropna())
+        return materialize(number_by(counts, ["count", key], name).select(key, name))
 
-def _busyness() -> Column:
-    """Puts all users in one order, the busiest last."""
-    return F.struct("rated", "user_id")
+    users, businesses = numbers("user_id", "rater", 2), numbers("business_id", "place", min_raters)
+    sides = {"business_id": businesses, "user_id": users}
+    numbered = lookup(scores, sides, "inner", row_id=list(sides))
+    renamed = numbered.selectExpr("rater AS user_id", "place AS business_id", "score")
+    return materialize(renamed), businesses
 
 
 def _busiest_raters(scores: DataFrame, count: int) -> DataFrame:
-    """Per business: the scores ``set_aside``, and the busyness at which they start."""
-    place = F.row_number().over(Window.partitionBy("business_id").orderBy(_busyness().desc()))
+    """Per business: the scores ``set_aside``, and the user at whom they start."""
+    place = F.row_number().over(Window.partitionBy("business_id").orderBy(F.desc("user_id")))
     return materialize(
         scores.withColumn("place", place)
         .where(F.col("place") <= count)
         .groupBy("business_id")
         .agg(
-            F.min(_busyness()).alias("cut"),
+            F.min("user_id").alias("cut"),
             F.collect_list(F.struct("user_id", F.col("score").alias("own"))).alias("set_aside"),
         )
     )
 
 
 def _other_raters_pairs(scores: DataFrame, busiest: DataFrame, tile_side: int) -> DataFrame:
-    """The terms of the raters whom neither business of a pair has set aside."""
+    """The terms of the raters whom neither business of a pair has set aside.
+
+    A score travels to its business's task with a list of its user's scores for busier businesses.
+    The pairs are formed and summed there, so they are never shuffled, and the busiest businesses
+    gather the fewest.
+    """
     cuts = {"business_id": busiest.select("business_id", "cut")}
-    kept = lookup(scores, cuts, "inner", row_id=["user_id"]).where(_busyness() < F.col("cut"))
-    kept = materialize(kept.select("user_id", "business_id", "score"))
-    sizes = kept.groupBy("user_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
-    sized = lookup(kept, {"user_id": sizes}, "inner", row_id=["business_id"])
-
-    def side(own: str, other: str, score: str) -> DataFrame:
-        return sized.select(
-            "user_id",
-            F.col("business_id").alias(f"{own}_id"),
-            F.col("score").alias(score),
-            F.pmod(F.xxhash64("business_id"), F.col("blocks")).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other}_block"),
-        ).repartition(shuffle_width(scores.sparkSession), *_TILE)
-
-    paired = side("first", "second", "x").hint("merge").join(side("second", "first", "y"), _TILE)
-    return _terms(paired.where("first_id < second_id"), F.col("x"), F.col("y"))
+    kept = lookup(scores, cuts, "inner", row_id=["user_id"]).where("user_id < cut")
+    kept = materialize(kept.drop("cut"))
+    sizes = materialize(kept.groupBy("user_id").count().where("count > 1"))
+    pairs = sizes.selectExpr("zeroifnull(sum(count * (count - 1) / 2))").first()[0]
+    tasks = max(shuffle_width(scores.sparkSession), math.ceil(pairs / _PAIRS_PER_TASK))
+
+    block = F.pmod(F.xxhash64("business_id"), F.ceil(F.col("count") / tile_side))
+    blocks = materialize(
+        lookup(kept, {"user_id": sizes}, "inner", row_id=["business_id"])
+        .groupBy("user_id", block.alias("block"))
+        .agg(F.collect_list(F.struct("business_id", "score")).alias("own"))
+        .select("user_id", "own")
+    )
+    tiles = blocks.join(blocks.withColumnRenamed("own", "others"), "user_id").drop("user_id")
+    busier = F.filter("others", lambda other: other.business_id > F.col("first_id"))
+    lists = (
+        tiles.repartition(tasks, F.xxhash64("own", "others"))
+        .select(F.inline("own").alias("first_id", "x"), "others")
+        .select("first_id", "x", F.explode(F.array(busier)).alias("busier"))
+        .where(F.size("busier") > 0)
+        .select("first_id", "x", "busier.business_id", "busier.score")
+    )
+    seconds = F.inline(F.arrays_zip("business_id", "score")).alias("second_id", "y")
+    paired = lists.repartition(tasks, "first_id").select("first_id", "x", seconds)
+    return _terms(paired, F.col("x"), F.col("y"))
 
 
 def _busiest_raters_pairs(found: DataFrame, scores: DataFrame, busiest: DataFrame) -> DataFrame:

@@ -116,3 +116,15 @@ def _same(got, wanted):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def record_results(monkeypatch, module, name):
+    """A list that receives what the module's function returns, until the end of the test."""
+    function, results = getattr(module, name), []
+
+    def recording(*args, **kwargs):
+        results.append(result := function(*args, **kwargs))
+        return result
+
+    monkeypatch.setattr(module, name, recording)
+    return results

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
+from starcast.models import similarity
 from starcast.models.duckdb_sql import SIMILAR_BUSINESSES
 from starcast.models.similarity import nearest_businesses
 from starcast.sources.dataset import Dataset
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, record_results, write_tables
 
 
 def test_busy_raters_and_small_tiles_give_the_same_as_all_pairs(spark, tmp_path, no_broadcast):
@@ -24,3 +27,30 @@ def test_busy_raters_and_small_tiles_give_the_same_as_all_pairs(spark, tmp_path,
     )
     nearest = nearest_businesses(Dataset(spark, data_dir).ratings, tile_side=4)
     assert_matches_sql(nearest, SIMILAR_BUSINESSES, data_dir)
+
+
+@pytest.mark.parametrize("min_raters", [2, 3, 7])
+def test_other_numbers_of_common_raters_give_the_same_as_all_pairs(spark, tmp_path, min_raters):
+    draw = random.Random(1)
+    pairs = [(u, b) for u in range(20) for b in range(15) if draw.random() < (b + 1) / 15]
+    data_dir = write_tables(
+        tmp_path,
+        user_profiles=[{"user_id": f"u{u}"} for u in range(20)],
+        businesses=[{"business_id": f"b{b}"} for b in range(15)],
+        train_ratings=[
+            (line, f"u{u}", f"b{b}", float(draw.randint(1, 5))) for line, (u, b) in enumerate(pairs)
+        ],
+    )
+    nearest = nearest_businesses(Dataset(spark, data_dir).ratings, min_raters)
+    assert_matches_sql(nearest, SIMILAR_BUSINESSES.replace(">= 5", f">= {min_raters}"), data_dir)
+
+
+def test_pairs_with_one_common_rater_are_never_stored(spark, monkeypatch):
+    ratings = spark.range(4000).selectExpr(
+        "concat('u', id DIV 20) AS user_id",
+        "concat('b', pmod(hash(id), 500)) AS business_id",
+        "double(id % 5 + 1) AS stars",
+    )
+    stored = record_results(monkeypatch, similarity, "materialize")
+    nearest_businesses(ratings)
+    assert max(table.count() for table in stored) <= 4000
