@@ -14,7 +14,6 @@ from starcast.functions.ratings import NEUTRAL_STARS
 from starcast.operators import distributions, frequencies, moments
 from starcast.operators.tables import stack
 from starcast.sources.dataset import Dataset
-from starcast.storage.sizing import spread
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +206,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the features and the label, to find useful and redundant features."""
     data = Dataset(spark, data_dir)
     features = FeatureTables.build(data)
-    matrix = features.training_matrix(spread(data.ratings, "line_no"))
+    matrix = features.training_matrix(features.spread(data.ratings))
     return moments.correlations(matrix, {**features.typical_values(), "stars": NEUTRAL_STARS})
 
 
