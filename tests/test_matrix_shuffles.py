@@ -4,11 +4,13 @@ import pytest
 
 from starcast.features import queries as features
 from starcast.features.matrix import FeatureTables
+from starcast.plans import queries as plans
 from tests.support import physical_plan, record_results
 
 BY_LINE = "hashpartitioning(line_no"
 QUERIES = {
     "correlations": features.feature_correlations,
+    "export": plans.training_export,
 }
 
 
