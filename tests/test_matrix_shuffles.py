@@ -4,6 +4,7 @@ import pytest
 
 from starcast.features import queries as features
 from starcast.features.matrix import FeatureTables
+from starcast.models import queries as models
 from starcast.plans import queries as plans
 from tests.support import physical_plan, record_results
 
@@ -11,6 +12,7 @@ BY_LINE = "hashpartitioning(line_no"
 QUERIES = {
     "correlations": features.feature_correlations,
     "export": plans.training_export,
+    "selection": models.forward_selection_linear,
 }
 
 
