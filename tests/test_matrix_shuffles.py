@@ -13,6 +13,7 @@ QUERIES = {
     "correlations": features.feature_correlations,
     "export": plans.training_export,
     "selection": models.forward_selection_linear,
+    "ridge": models.linear_baseline,
 }
 
 
