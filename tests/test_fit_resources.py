@@ -45,3 +45,9 @@ def test_an_ablation_stores_its_rows_once(training, monkeypatch):
     errors = study.ablate({"first": ["a"], "second": ["b"]}).select("dropped_group", "rmse")
     assert by_key(errors, "dropped_group")["first"] == pytest.approx(alone)
     assert len(stored) == 1
+
+
+def test_all_encodings_share_one_copy_of_the_rows(spark, small_dir, monkeypatch):
+    stored = record_results(monkeypatch, training_set, "checkpoint")
+    assert queries.encoding_comparison(spark, small_dir, ONE_TREE).count() == 5
+    assert len(stored) == 1
