@@ -37,6 +37,14 @@ def allow_one_fit_at_once(monkeypatch, module):
     monkeypatch.setattr(module, "fit", fit_alone)
 
 
+def test_little_memory_changes_no_trial_of_an_adaptive_search(training, monkeypatch):
+    space = {"max_depth": (1, 2, 3)}
+    assert training.fits_at_once(4) == 4
+    side_by_side = adaptive_search.search_adaptively(training, space, 3, ONE_TREE)
+    allow_one_fit_at_once(monkeypatch, adaptive_search)
+    assert adaptive_search.search_adaptively(training, space, 3, ONE_TREE) == side_by_side
+
+
 def test_an_ablation_stores_its_rows_once(training, monkeypatch):
     alone = fit(TrainingSet.of(training.rows, ["b"]), ONE_TREE).rmse(training.rows)
     stored = record_results(monkeypatch, training_set, "checkpoint")
