@@ -45,6 +45,14 @@ def test_little_memory_changes_no_trial_of_an_adaptive_search(training, monkeypa
     assert adaptive_search.search_adaptively(training, space, 3, ONE_TREE) == side_by_side
 
 
+def test_a_fold_is_left_out_without_storing_the_rest_again(training, monkeypatch):
+    expected = training.where(F.col("line_no") > 10).vectors().collect()
+    stored = record_results(monkeypatch, training_set, "checkpoint")
+    assert training.without_lines(0, 10).vectors().collect() == expected
+    assert training.without_lines(11, 20).vectors().count() == 50
+    assert len(stored) == 1
+
+
 def test_an_ablation_stores_its_rows_once(training, monkeypatch):
     alone = fit(TrainingSet.of(training.rows, ["b"]), ONE_TREE).rmse(training.rows)
     stored = record_results(monkeypatch, training_set, "checkpoint")
