@@ -67,3 +67,10 @@ def test_all_encodings_share_one_copy_of_the_rows(spark, small_dir, monkeypatch)
     stored = record_results(monkeypatch, training_set, "checkpoint")
     assert queries.encoding_comparison(spark, small_dir, ONE_TREE).count() == 5
     assert len(stored) == 1
+
+
+def test_a_forward_selection_stores_only_its_candidates_and_once(training, monkeypatch):
+    wider = TrainingSet.of(training.rows.withColumn("c", F.lit(1.0)), ["a", "b", "c"])
+    stored = record_results(monkeypatch, training_set, "checkpoint")
+    assert len(selection.FeatureStudy(wider, wider.rows, ONE_TREE).select_forward(["a", "b"])) == 3
+    assert [table.columns for table in stored] == [["line_no", "stars", "a", "b"]]
