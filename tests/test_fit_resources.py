@@ -74,3 +74,9 @@ def test_a_forward_selection_stores_only_its_candidates_and_once(training, monke
     stored = record_results(monkeypatch, training_set, "checkpoint")
     assert len(selection.FeatureStudy(wider, wider.rows, ONE_TREE).select_forward(["a", "b"])) == 3
     assert [table.columns for table in stored] == [["line_no", "stars", "a", "b"]]
+
+
+def test_a_grid_search_with_little_memory_fits_in_turn(training, monkeypatch):
+    allow_one_fit_at_once(monkeypatch, grid_search)
+    result = grid_search.search_grid(training, {"max_depth": (1, 2)}, ONE_TREE, fold_count=2)
+    assert result.best.max_depth == 2
