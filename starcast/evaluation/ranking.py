@@ -8,23 +8,31 @@ settles a whole contest. The cost is the rows times the number of digits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
 from starcast.operators.numbering import number_by
 from starcast.operators.scans import prefix_scan
 from starcast.operators.tables import named
+from starcast.storage.sizing import shuffle_width
 from starcast.storage.workspace import materialize
 
+# A user with more rows than this is busy. All others are settled within one task each.
+BUSY_ROWS = 1000
+# A task sorts several entries for each of its rows, and this many should not make it spill.
+_ROWS_PER_TASK = 100_000
 # A busy user's rows are scanned in ranges of score this wide, each by a task of its own.
 _SCORE_RANGE = 1 / 1024
 _CONTEST = ["user_id", "scorer", "digit", "higher_digits"]
 
 
-def concordance_by_user(scored: DataFrame, scorers: Sequence[str]) -> DataFrame:
+def concordance_by_user(
+    scored: DataFrame, scorers: Sequence[str], busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """One row for each user who gave different ``stars``, judging each column in ``scorers``.
 
     ``comparisons`` counts the pairs of the user's rows with different stars. For a scorer,
@@ -35,8 +43,24 @@ def concordance_by_user(scored: DataFrame, scorers: Sequence[str]) -> DataFrame:
     rows = materialize(scored.where("user_id IS NOT NULL AND stars IS NOT NULL"))
     levels = number_by(rows.select("stars").distinct(), "stars", "level")
     digits = max(levels.count() - 1, 1).bit_length()
+    levelled = lookup(rows, {"stars": materialize(levels)}, "inner")
+    busy = materialize(rows.groupBy("user_id").count().where(F.col("count") > busy_rows))
+
+    tasks = max(shuffle_width(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_TASK))
+    together = levelled.join(busy, "user_id", "left_anti").repartition(tasks, "user_id")
+    lower = Window.partitionBy(_CONTEST).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("fewer").over(lower), F.lit(0))
+    in_place = _tallies(together, scorers, digits).withColumn("below", below)
+
+    tallies = materialize(_tallies(levelled.join(busy, "user_id", "left_semi"), scorers, digits))
+    scanned = prefix_scan(tallies, "score", {"below": "fewer"}, per=_CONTEST, stretch=_SCORE_RANGE)
+    return _concordance(in_place, scorers).unionByName(_concordance(scanned, scorers))
+
+
+def _tallies(levelled: DataFrame, scorers: Sequence[str], digits: int) -> DataFrame:
+    """For each contest and score, the rows on the side with ``more`` and with ``fewer`` stars."""
     entries = (
-        lookup(rows, {"stars": materialize(levels)}, "inner")
+        levelled.select("user_id", "level", *scorers)
         .withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1))))
         .select(
             "user_id",
@@ -47,9 +71,11 @@ def concordance_by_user(scored: DataFrame, scorers: Sequence[str]) -> DataFrame:
         )
     )
     sides = {"more": F.count_if("has_more"), "fewer": F.count_if(~F.col("has_more"))}
-    tallies = materialize(entries.groupBy(*_CONTEST, "score").agg(*named(sides)))
-    scanned = prefix_scan(tallies, "score", {"below": "fewer"}, per=_CONTEST, stretch=_SCORE_RANGE)
+    return entries.groupBy(*_CONTEST, "score").agg(*named(sides))
+
 
+def _concordance(scanned: DataFrame, scorers: Sequence[str]) -> DataFrame:
+    """Each user's figures, from tallies that count the rows with fewer stars ``below`` them."""
     more, fewer = F.col("more"), F.col("fewer")
     contests = scanned.groupBy(_CONTEST).agg(
         F.sum(F.when(F.col("digit") == 0, more + fewer)).alias("rating_count"),

@@ -3,9 +3,10 @@
 import random
 from itertools import combinations
 
+from starcast.evaluation import ranking
 from starcast.evaluation.ranking import concordance_by_user
 from starcast.operators.tables import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, record_results
 
 
 def test_the_counts_match_all_pairs(spark, no_broadcast):
@@ -31,3 +32,17 @@ def test_the_counts_match_all_pairs(spark, no_broadcast):
     schema = "line_no long, user_id string, stars double, a double, b double"
     table = local_table(spark, rows, schema)
     assert_same_rows(concordance_by_user(table, ["a", "b"]).collect(), expected)
+
+
+def test_only_busy_users_are_scanned_across_tasks(spark, monkeypatch):
+    table = spark.range(300).selectExpr(
+        "id AS line_no",
+        "if(id < 100, 'busy', string(id % 20)) AS user_id",
+        "double(pmod(hash(id), 5)) AS stars",
+        "id % 7 / 2 AS a",
+    )
+    scans = record_results(monkeypatch, ranking, "prefix_scan")
+    in_place = concordance_by_user(table, ["a"]).collect()
+    assert scans[0].isEmpty()
+    assert_same_rows(concordance_by_user(table, ["a"], busy_rows=50).collect(), in_place)
+    assert {row.user_id for row in scans[1].collect()} == {"busy"}
