@@ -1,10 +1,13 @@
 """Pairs are shuffled for their features no more often than the joins need."""
 
+from functools import partial
+
 import pytest
 
 from starcast.features import queries as features
 from starcast.features.matrix import FeatureTables
 from starcast.models import queries as models
+from starcast.models.settings import BoostingSettings
 from starcast.plans import queries as plans
 from tests.support import physical_plan, record_results
 
@@ -14,6 +17,7 @@ QUERIES = {
     "export": plans.training_export,
     "selection": models.forward_selection_linear,
     "ridge": models.linear_baseline,
+    "predictions": partial(models.predict_ratings, settings=BoostingSettings(rounds=1)),
 }
 
 
