@@ -18,6 +18,7 @@ QUERIES = {
     "selection": models.forward_selection_linear,
     "ridge": models.linear_baseline,
     "predictions": partial(models.predict_ratings, settings=BoostingSettings(rounds=1)),
+    "accuracy": partial(models.model_accuracy_report, settings=BoostingSettings(rounds=1)),
 }
 
 
