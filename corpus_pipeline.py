@@ -17,9 +17,13 @@ from starcast.llm.quality import drop_low_quality
 from starcast.llm.queries import BYTE_RANKS
 from starcast.llm.simhash import drop_near_duplicates
 from starcast.llm.steps import settle
+from starcast.llm.substring_dedup import remove_repeated_words
 from starcast.llm.suffix_dedup import remove_repeated_bytes
 from starcast.llm.tokenizing import tokenizer_file
 
+# A run of this many words is a passage, however few bytes they take.
+PASSAGE_WORDS = 51
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null and empty ones."""
@@ -32,8 +36,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice. No row goes, even if emptied."""
-    return remove_repeated_bytes(docs)
+    """Cut every passage of 400 bytes or more that occurs twice. No row goes, even if emptied.
+
+    Over 50 short words can stay below that length. Of such a passage, only the first copy stays.
+    """
+    return remove_repeated_words(settle(remove_repeated_bytes(docs)), PASSAGE_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import corpus_pipeline
 from starcast.llm import corpus
+from tests.llm import support
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, write_parquet
 
@@ -44,3 +45,11 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert encoded.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
     assert encoded.isEmpty()
+
+
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_its_words(spark):
+    over, within = (" ".join(f"{w}{n}" for n in range(size)) for w, size in (("a", 51), ("b", 50)))
+    assert len(over.encode()) < 400
+    texts = [f"one {over} two", f"three {over} four", f"five {within} six", f"seven {within} eight"]
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, support.documents(spark, texts), "")
+    assert_same_rows(cleaned.collect(), enumerate([texts[0], "three four", *texts[2:]]))
