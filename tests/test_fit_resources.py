@@ -1,5 +1,6 @@
 """Jobs of many fits share their stored rows, and run no more fits at once than memory holds."""
 
+import re
 import threading
 
 import pytest
@@ -80,3 +81,10 @@ def test_a_grid_search_with_little_memory_fits_in_turn(training, monkeypatch):
     allow_one_fit_at_once(monkeypatch, grid_search)
     result = grid_search.search_grid(training, {"max_depth": (1, 2)}, ONE_TREE, fold_count=2)
     assert result.best.max_depth == 2
+
+
+def test_the_code_that_builds_vectors_is_short_enough_for_the_jvm_to_compile(spark, small):
+    vectors = training_set.with_vector(small.holdout, small.training.fills)
+    plan = vectors.select("stars", training_set.VECTOR)._jdf.queryExecution()
+    code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
