@@ -2,11 +2,13 @@
 
 import pytest
 
+from starcast.features.matrix import FeatureTables
 from starcast.models import inputs, queries
 from starcast.models.boosting import RatingModel
+from starcast.models.scoring import score_pairs
 from starcast.models.settings import BoostingSettings
-from starcast.models.training_set import TrainingSet
-from tests.support import record_results
+from starcast.models.training_set import VECTOR, TrainingSet, with_vector
+from tests.support import by_key, physical_plan, record_results
 
 STUMPS = BoostingSettings(rounds=2, max_depth=1)
 
@@ -43,3 +45,16 @@ def test_a_resumed_fit_stores_only_its_training_rows(spark, edge_dir, monkeypatc
     stored = record_results(monkeypatch, inputs, "materialize")
     assert queries.resume_training(spark, edge_dir, STUMPS).collect()
     assert len(stored) == 1
+
+
+def test_pairs_are_joined_only_to_features_that_a_split_tests(training, growth, tmp_path):
+    rows = training.rows.selectExpr("*", "line_no AS user_id", "line_no AS business_id")
+    sides = FeatureTables(rows.select("user_id", "a"), rows.select("business_id", "idle", "b"))
+    pairs = rows.select("line_no", "user_id", "business_id")
+    scored = score_pairs(growth[-1], sides.save(str(tmp_path)), pairs)
+    assert "idle" not in physical_plan(scored)
+
+    stages = growth[-1].stages
+    vectors = with_vector(rows, training.fills).where("line_no < 15").collect()
+    expected = {row.line_no: sum(s.predict(row[VECTOR]) for s in stages) for row in vectors}
+    assert expected.items() <= by_key(scored.select("line_no", "prediction"), "line_no").items()
