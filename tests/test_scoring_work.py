@@ -1,10 +1,11 @@
 """Scoring and error reports read, store and compute no more than they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.features.matrix import FeatureTables
 from starcast.models import inputs, queries
-from starcast.models.boosting import RatingModel
+from starcast.models.boosting import RatingModel, fit
 from starcast.models.scoring import score_pairs
 from starcast.models.settings import BoostingSettings
 from starcast.models.training_set import VECTOR, TrainingSet, with_vector
@@ -58,3 +59,33 @@ def test_pairs_are_joined_only_to_features_that_a_split_tests(training, growth,
     vectors = with_vector(rows, training.fills).where("line_no < 15").collect()
     expected = {row.line_no: sum(s.predict(row[VECTOR]) for s in stages) for row in vectors}
     assert expected.items() <= by_key(scored.select("line_no", "prediction"), "line_no").items()
+
+
+def test_the_errors_of_all_stages_take_one_pass(spark, training, growth):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    early, late = growth
+    errors = late.mse_by_round(training.rows.mapInArrow(counting, training.rows.schema))
+    assert seen.value == training.row_count
+
+    left_over = early.predict(training.rows).withColumn("stars", F.expr("stars - prediction"))
+    expected = [
+        error
+        for stage, rows in zip(late.stages, (training.rows, left_over), strict=True)
+        for error in stage.evaluateEachIteration(with_vector(rows, training.fills), "squared")
+    ]
+    assert errors == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_model_without_any_split_has_errors_and_predictions(training):
+    model = fit(training.narrowed(["idle"]), STUMPS)
+    variance = training.rmse_of_mean(training.rows) ** 2
+    assert model.mse_by_round(training.rows) == pytest.approx([variance] * 2)
+    assert model.rmse(training.rows) ** 2 == pytest.approx(variance)
+    with pytest.raises(ValueError, match="no pairs with stars"):
+        model.mse_by_round(training.rows.where("line_no < 0"))
