@@ -9,6 +9,7 @@ from starcast.models.boosting import RatingModel, fit
 from starcast.models.scoring import score_pairs
 from starcast.models.settings import BoostingSettings
 from starcast.models.training_set import VECTOR, TrainingSet, with_vector
+from starcast.sources.dataset import Dataset
 from tests.support import by_key, physical_plan, record_results
 
 STUMPS = BoostingSettings(rounds=2, max_depth=1)
@@ -89,3 +90,11 @@ def test_a_model_without_any_split_has_errors_and_predictions(training):
     assert model.rmse(training.rows) ** 2 == pytest.approx(variance)
     with pytest.raises(ValueError, match="no pairs with stars"):
         model.mse_by_round(training.rows.where("line_no < 0"))
+
+
+def test_a_learning_curve_stores_only_its_training_rows(spark, edge_dir, monkeypatch):
+    stored = record_results(monkeypatch, inputs, "materialize")
+    curve = queries.learning_curve(spark, edge_dir, STUMPS).orderBy("round_no").collect()
+    assert len(stored) == 1
+    pairs = Dataset(spark, edge_dir).holdout
+    assert curve[0].holdout_rmse == pytest.approx(TrainingSet.of(stored[0]).rmse_of_mean(pairs))
