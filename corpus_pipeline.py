@@ -17,13 +17,10 @@ from starcast.llm.quality import drop_low_quality
 from starcast.llm.queries import BYTE_RANKS
 from starcast.llm.simhash import drop_near_duplicates
 from starcast.llm.steps import settle
-from starcast.llm.substring_dedup import remove_repeated_words
+from starcast.llm.substring_dedup import PASSAGE_WORDS, remove_repeated_words
 from starcast.llm.suffix_dedup import remove_repeated_bytes
 from starcast.llm.tokenizing import tokenizer_file
 
-# A run of this many words is a passage, however few bytes they take.
-PASSAGE_WORDS = 51
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include null and empty ones."""

@@ -14,7 +14,8 @@ from starcast.llm.decontamination import benchmark_overlaps
 from starcast.llm.quality import Ballot
 from starcast.llm.sharding import shard_documents
 from starcast.llm.simhash import near_duplicate_groups
-from starcast.llm.substring_dedup import repeated_words
+from starcast.llm.steps import settle
+from starcast.llm.substring_dedup import PASSAGE_WORDS, count_repeated_words, repeated_words
 from starcast.llm.suffix_dedup import repeated_bytes
 from starcast.llm.token_files import read_token_files, write_token_files
 from starcast.llm.tokenizing import DocumentEncoder, tokenizer_file
@@ -67,14 +68,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies under 400-byte strings that occur elsewhere too."""
-    return repeated_bytes(Corpus(spark, data_dir).documents).select(
+    """How much of each document lies under 400-byte strings that occur elsewhere too.
+
+    Over 50 short words can stay below that length, and are then not removed. So ``n_passage_words``
+    counts the words under runs of over 50 that the corpus has had before, whatever their bytes.
+    """
+    docs = Corpus(spark, data_dir).documents
+    passages = settle(count_repeated_words(docs, PASSAGE_WORDS))
+    report = repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    in_passages = F.zeroifnull("n_repeated").alias("n_passage_words")
+    return report.join(passages, "doc_id", "left").select(*report.columns, in_passages)
 
 
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from starcast.llm.repeats import GROUP_LIMIT, Method, gaps, repeated_spans, with
 from starcast.llm.units import Units, split_words, word_hashes
 
 MIN_WORDS = 20
+# A run of this many words is a passage, however few bytes they take.
+PASSAGE_WORDS = 51
 
 _BYTES_PER_WORD = 5
 
@@ -47,6 +49,12 @@ def repeated_words(
     return found.select("doc_id", F.inline(let(words(F.col("text")), outcome)), "spans")
 
 
+def count_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The ``doc_id`` and ``n_repeated`` words of each document that :func:`repeated_words` cuts."""
+    total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return repeated_spans(docs, _FixedBlocks(min_words)).select("doc_id", total.alias("n_repeated"))
+
+
 def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents and columns, with the spans of :func:`repeated_words` cut from their texts.
 

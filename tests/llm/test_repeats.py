@@ -88,14 +88,26 @@ def test_cutting_words_keeps_the_first_occurrence_and_the_lines(spark):
 
 def test_the_byte_report_describes_the_sample(spark, small_dir, sample_texts):
     contents = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
+    words = {doc_id: tuple(brute_force.words(text)) for doc_id, text in sample_texts.items()}
+    passages = brute_force.covered(words, 51, keep_first=True)
     expected = []
     for doc_id, marks in brute_force.covered(contents, 400, keep_first=False).items():
         kept = bytes(byte for byte, gone in zip(contents[doc_id], marks, strict=True) if not gone)
         counts = len(marks), sum(marks), len(brute_force.runs(marks))
-        expected.append((doc_id, *counts, sha256(kept).hexdigest()))
+        expected.append((doc_id, *counts, sha256(kept).hexdigest(), sum(passages[doc_id])))
     assert_same_rows(queries.repeated_byte_removal(spark, small_dir).collect(), expected)
 
 
+def test_the_byte_report_shows_passages_too_short_to_be_removed(spark, tmp_path):
+    # Made up for the test: 51 numbers take under 200 bytes.
+    passage, shorter = (" ".join(map(str, range(count))) for count in (51, 50))
+    texts = [f"a {passage} b", f"c {passage} d", f"e {shorter} f", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_byte_removal(spark, str(tmp_path))
+    found = by_key(report.select("doc_id", "n_removed", "n_passage_words"), "doc_id")
+    assert found == {0: (0, 0), 1: (0, 51), 2: (0, 0), 3: (0, 0)}
+
+
 def test_the_word_report_matches_its_sql(spark, medium_dir):
     expected = run_sql(REPEATED_WORD_REMOVAL, Corpus(spark, medium_dir).documents)
     assert_same_rows(queries.repeated_word_removal(spark, medium_dir).collect(), expected)
